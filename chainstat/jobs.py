@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainstat.plans import marts, staging
+from chainstat.plans import insights, marts, staging
 from chainstat.plans.warehouse import Warehouse
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
@@ -160,3 +160,88 @@ def round_percentages(spark, tables_dir):
 
 def filter_options(spark, tables_dir, courses=()):
     return marts.filter_options(warehouse(spark, tables_dir), courses)
+
+
+# player, course and hole statistics
+def _fin(spark, tables_dir):
+    return warehouse(spark, tables_dir).finished
+
+
+def player_rating_history(spark, tables_dir, n: int = 20):
+    return insights.player_rating_history(_fin(spark, tables_dir), n)
+
+
+def monthly_summary(spark, tables_dir, n: int = 20):
+    fin = _fin(spark, tables_dir)
+    return insights.monthly_summary(fin, insights.player_rating_history(fin, n))
+
+
+def course_records(spark, tables_dir, top: int = 100):
+    return insights.course_records(_fin(spark, tables_dir), read_table(spark, tables_dir, "layout_attributes"), top)
+
+
+def rating_bands(spark, tables_dir):
+    """The rating divisions as (division, min, max) tuples: a fixed six-row parameter table."""
+    rows = read_table(spark, tables_dir, "rating_bands").orderBy("division").collect()
+    return [(r["division"], r["min_rating"], r["max_rating"]) for r in rows]
+
+
+def player_stats(spark, tables_dir):
+    return insights.player_stats(_fin(spark, tables_dir), rating_bands(spark, tables_dir))
+
+
+def player_stats_summary(spark, tables_dir, competitors=None):
+    return insights.player_stats_summary(player_stats(spark, tables_dir), competitors)
+
+
+def course_stats(spark, tables_dir):
+    wh = warehouse(spark, tables_dir)
+    return insights.course_stats(wh.finished, wh.dim_layout, wh.dim_course)
+
+
+def course_rounds(spark, tables_dir, k: int = 20):
+    return insights.course_rounds(_fin(spark, tables_dir), k)
+
+
+def hole_statistics(spark, tables_dir):
+    return insights.hole_statistics(_fin(spark, tables_dir))
+
+
+def hole_result_distribution(spark, tables_dir):
+    return insights.hole_result_distribution(_fin(spark, tables_dir))
+
+
+def rating_percentiles(spark, tables_dir):
+    return insights.rating_percentiles(_fin(spark, tables_dir))
+
+
+def head_to_head(spark, tables_dir):
+    return insights.head_to_head(_fin(spark, tables_dir))
+
+
+def power_scores(spark, tables_dir, mode: str = "best", min_rounds: int = 1, max_rounds=None):
+    return insights.power_scores(_fin(spark, tables_dir), mode, min_rounds, max_rounds)
+
+
+def turkeys(spark, tables_dir, by: str = "layout"):
+    return insights.turkeys(_fin(spark, tables_dir), by)
+
+
+def bounce_backs(spark, tables_dir, by: str = "layout"):
+    return insights.bounce_backs(_fin(spark, tables_dir), by)
+
+
+def hole_streaks(spark, tables_dir, scope: str = "total"):
+    return insights.hole_streaks(_fin(spark, tables_dir), scope)
+
+
+def golden_birdie_tracker(spark, tables_dir, n: int = 10):
+    return insights.golden_birdie_tracker(_fin(spark, tables_dir), n)
+
+
+def golden_birdie_stats(spark, tables_dir, n: int = 10):
+    return insights.golden_birdie_stats(_fin(spark, tables_dir), n)
+
+
+def estimate_missing_ratings(spark, tables_dir):
+    return insights.estimate_missing_ratings(_fin(spark, tables_dir))
