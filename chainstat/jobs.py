@@ -7,11 +7,17 @@ parse and deduplication run once.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainstat.plans import insights, marts, staging
+from chainstat.plans import insights, marts, pipeline, quality, staging
 from chainstat.plans.warehouse import Warehouse
+from chainstat.session import scratch_path
+from chainstat.sources import export, pages
+from chainstat.sources import raw as rawsrc
+from chainstat.streaming import ingest
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
@@ -245,3 +251,166 @@ def golden_birdie_stats(spark, tables_dir, n: int = 10):
 
 def estimate_missing_ratings(spark, tables_dir):
     return insights.estimate_missing_ratings(_fin(spark, tables_dir))
+
+
+# raw table: selection, snapshots, loads, inspection
+def select_user_scorecards(spark, tables_dir):
+    return rawsrc.select_user_scorecards(read_table(spark, tables_dir, "card_loads"),
+                                         read_table(spark, tables_dir, "roster"))
+
+
+def _run_time(raw: DataFrame) -> datetime:
+    """A run time one day after the newest load, so snapshot names follow the data."""
+    return raw.agg(F.max("loaded_at")).first()[0] + timedelta(days=1)
+
+
+def land_snapshots(spark, tables_dir, root: str | None = None, run_time: datetime | None = None):
+    raw = read_table(spark, tables_dir, "card_loads")
+    selected = rawsrc.select_user_scorecards(raw, read_table(spark, tables_dir, "roster"), with_text=True)
+    return rawsrc.land_snapshots(selected, root or scratch_path(spark, "snapshots"), run_time or _run_time(raw))
+
+
+def load_latest_snapshots(spark, tables_dir, root: str | None = None):
+    """Treat the raw table as the snapshot store; append each user's newest snapshot to a raw table."""
+    root = root or scratch_path(spark, "load")
+    store = read_table(spark, tables_dir, "card_loads")
+    return rawsrc.load_snapshots(rawsrc.newest_snapshots(store), f"{root}/raw", f"{root}/rejects")
+
+
+def ingest_new_snapshots(spark, tables_dir, root: str | None = None):
+    """Stream the raw rows into a fresh raw table (run twice: the second run must add nothing)."""
+    root = root or scratch_path(spark, "ingest")
+    source = f"{tables_dir.rstrip('/')}/card_loads.parque[t]"
+    for _ in range(2):
+        ingest.ingest_new_snapshots(spark, source, f"{root}/raw", f"{root}/rejects", f"{root}/checkpoint",
+                                    base_path=tables_dir)
+    return ingest.read_loaded(spark, f"{root}/raw")
+
+
+def validate_raw_documents(spark, tables_dir):
+    return rawsrc.validate_raw_documents(read_table(spark, tables_dir, "card_loads"))
+
+
+def load_report(spark, tables_dir):
+    return rawsrc.load_report(read_table(spark, tables_dir, "card_loads"))
+
+
+def raw_counts(spark, tables_dir):
+    return rawsrc.raw_counts(read_table(spark, tables_dir, "card_loads"))
+
+
+def latest_raw(spark, tables_dir, n: int = 10):
+    return rawsrc.latest_raw(read_table(spark, tables_dir, "card_loads"), n)
+
+
+def raw_fields(spark, tables_dir, user: str | None = None):
+    return rawsrc.raw_fields(read_table(spark, tables_dir, "card_loads"), user)
+
+
+# whole-warehouse jobs and checks
+def build_warehouse(spark, tables_dir, root: str | None = None):
+    return pipeline.build_warehouse(warehouse(spark, tables_dir), root or scratch_path(spark, "build"))
+
+
+def weekly_refresh(spark, tables_dir, root: str | None = None, run_time: datetime | None = None):
+    raw = read_table(spark, tables_dir, "card_loads")
+    return pipeline.weekly_refresh(spark, raw, read_table(spark, tables_dir, "roster"),
+                                   read_table(spark, tables_dir, "hole_overrides"),
+                                   root or scratch_path(spark, "weekly"), run_time or _run_time(raw))
+
+
+def incremental_upsert(spark, tables_dir, root: str | None = None, cut=None):
+    """Merge rounds from all loads into rounds built from loads before a cut (80% of loads by default)."""
+    raw = read_table(spark, tables_dir, "card_loads")
+    if cut is None:
+        cut = raw.agg(F.percentile_approx("loaded_at", 0.8, 10000)).first()[0]
+    target, source = pipeline.round_versions(raw, cut, read_table(spark, tables_dir, "hole_overrides"))
+    root = root or scratch_path(spark, "rounds")
+    first = pipeline.write_version(target, root)
+    merged = pipeline.incremental_upsert(spark.read.parquet(first), source, ["entry_id"], "updated_at")
+    return spark.read.parquet(pipeline.write_version(merged, root))
+
+
+def check_unique(spark, tables_dir):
+    return quality.check_unique(warehouse(spark, tables_dir))
+
+
+def check_not_null(spark, tables_dir):
+    return quality.check_not_null(warehouse(spark, tables_dir))
+
+
+def check_relationship(spark, tables_dir):
+    return quality.check_relationship(warehouse(spark, tables_dir))
+
+
+def quality_report(spark, tables_dir):
+    return quality.quality_report(warehouse(spark, tables_dir))
+
+
+def hole_geometry(spark, tables_dir):
+    return staging.hole_geometry(warehouse(spark, tables_dir).course_holes)
+
+
+# stored tournament-site pages
+def _pages(spark, tables_dir):
+    return read_table(spark, tables_dir, "scraped_pages")
+
+
+def event_listings(spark, tables_dir):
+    return pages.event_listings(_pages(spark, tables_dir))
+
+
+def course_listings(spark, tables_dir):
+    return pages.course_listings(_pages(spark, tables_dir))
+
+
+def course_details(spark, tables_dir):
+    return pages.course_details(_pages(spark, tables_dir))
+
+
+def division_results(spark, tables_dir):
+    return pages.division_results(_pages(spark, tables_dir))
+
+
+def event_results(spark, tables_dir):
+    return pages.event_results(_pages(spark, tables_dir))
+
+
+def event_details(spark, tables_dir):
+    return pages.event_details(_pages(spark, tables_dir))
+
+
+def player_ratings(spark, tables_dir):
+    return pages.player_ratings(_pages(spark, tables_dir))
+
+
+def player_history(spark, tables_dir):
+    return pages.player_history(_pages(spark, tables_dir)).drop("_row")
+
+
+def live_round_scores(spark, tables_dir):
+    return pages.live_round_scores(_pages(spark, tables_dir))
+
+
+def event_divisions(spark, tables_dir):
+    return pages.event_divisions(pages.live_round_scores(_pages(spark, tables_dir)))
+
+
+def member_profiles(spark, tables_dir):
+    return pages.member_profiles(read_table(spark, tables_dir, "roster"), _pages(spark, tables_dir))
+
+
+def course_index(spark, tables_dir):
+    return pages.course_index(_pages(spark, tables_dir))
+
+
+def crawl_summary(spark, tables_dir):
+    return pages.crawl_summary(read_table(spark, tables_dir, "roster"), _pages(spark, tables_dir))
+
+
+def export_member_records(spark, tables_dir, root: str | None = None):
+    p = _pages(spark, tables_dir)
+    tables = {"member_profiles": pages.member_profiles(read_table(spark, tables_dir, "roster"), p),
+              "event_listings": pages.event_listings(p), "course_listings": pages.course_listings(p),
+              "player_history": pages.player_history(p).drop("_row")}
+    return export.export_tables(tables, root or scratch_path(spark, "export"))

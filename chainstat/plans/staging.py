@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainstat.functions import cardinal_direction, bearing_degrees, iso_utc, split_first, split_second
+from chainstat.functions import bearing_degrees, cardinal_direction, distance_meters, iso_utc, split_first, split_second
 from chainstat.schema import COPY_FIELDS, DOC_SCHEMA
 
 JSON_OBJECT = r"^\s*\{"
@@ -138,10 +138,10 @@ def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
     floors, distance and notes form one copy group; the group takes the maximum
     of those fields and its earliest load time. ``keep='first'`` keeps the group
     loaded first (later edits never replace the first load); ``keep='last'``
-    keeps the latest-updated group. Only one shuffle (on scorecard id) is made.
+    keeps the latest-updated group; ``keep='latest_load'`` the group loaded last. Only one shuffle (on scorecard id) is made.
     """
-    if keep not in ("first", "last"):
-        raise ValueError("keep must be 'first' or 'last'")
+    if keep not in ("first", "last", "latest_load"):
+        raise ValueError("keep must be 'first', 'last' or 'latest_load'")
     docs = parse_documents(raw)
     fp = F.sha2(F.to_json(F.col("doc").dropFields(*COPY_FIELDS)), 256)
     df = docs.select("scorecard_id", "loaded_at", "doc", fp.alias("copy_fp")).repartition("scorecard_id")
@@ -154,12 +154,15 @@ def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
         F.max("doc.distance").over(group).alias("g_distance"),
         F.max("doc.notes").over(group).alias("g_notes"),
         F.min("loaded_at").over(group).alias("g_loaded"),
+        F.max("loaded_at").over(group).alias("g_last_loaded"),
     )
     updated = iso_utc(F.col("doc.updatedAt"))
     if keep == "first":
         order = [F.col("g_loaded").asc(), updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last()]
-    else:
+    elif keep == "last":
         order = [updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last(), F.col("g_loaded").asc()]
+    else:
+        order = [F.col("g_last_loaded").desc(), updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last()]
     pick = Window.partitionBy("scorecard_id").orderBy(*order, F.col("copy_fp"), F.col("loaded_at"))
     best = df.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
     merged = best.withColumn(
@@ -291,3 +294,23 @@ def throws(cards: DataFrame) -> DataFrame:
                     F.posexplode("hs.holeThrows").alias("tpos", "t"))
             .select("scorecard_id", "entry_id", "hole_number", (F.col("tpos") + 1).alias("throw_number"),
                     F.col("t.landingZone").alias("landing_zone"), F.col("t.distance").alias("throw_distance")))
+
+
+def hole_geometry(holes: DataFrame) -> DataFrame:
+    """Great-circle length and compass direction of every distinct hole version."""
+
+    v = holes.select("hole_version", "tee_latitude", "tee_longitude", "target_latitude",
+                     "target_longitude").dropDuplicates(["hole_version"])
+    coords = ["tee_latitude", "tee_longitude", "target_latitude", "target_longitude"]
+    complete = F.col(coords[0]).isNotNull()
+    for c in coords[1:]:
+        complete = complete & F.col(c).isNotNull()
+    dist = distance_meters(*coords)
+    bearing = bearing_degrees(*coords)
+    return v.select("hole_version",
+                    F.when(complete, dist).alias("distance_m"),
+                    F.when(complete, dist * F.lit(3.28084)).alias("distance_ft"),
+                    F.when(complete, bearing).alias("bearing"),
+                    F.when(complete, cardinal_direction(bearing, 4)).alias("direction_4"),
+                    F.when(complete, cardinal_direction(bearing, 8)).alias("direction_8"),
+                    F.when(complete, cardinal_direction(bearing, 16)).alias("direction_16"))
