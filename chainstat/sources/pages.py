@@ -90,7 +90,8 @@ def course_listings(pages: DataFrame) -> DataFrame:
 def course_details(pages: DataFrame) -> DataFrame:
     p = with_path(pages).where(F.col("path").rlike(r"^/course-directory/course/[^/]+/?$"))
     return p.select("page_id", F.regexp_extract("path", r"^/course-directory/course/([^/]+)", 1).alias("course_id"),
-                    text(first_match("html", _element_with_class("h1", "course-name"))).alias("name"))
+                    F.nullif(text(first_match("html", _element_with_class("h1", "course-name"))),
+                             F.lit("")).alias("name"))
 
 
 def _headers(table: Column) -> Column:
