@@ -1,5 +1,5 @@
 """Reusable relational building blocks."""
 
-from chainstat.operators.relational import keep_one, survivor
+from chainstat.operators.relational import keep_one, spread, survivor
 
-__all__ = ["keep_one", "survivor"]
+__all__ = ["keep_one", "spread", "survivor"]

@@ -47,16 +47,25 @@ def _sum_field(arr: Column, field: str) -> Column:
 
 
 def _throw_array(ht: Column, par: Column) -> Column:
-    """Throws of one hole with origin, destination, type, result at stake, feet and made-from band."""
-    def one(t: Column, i: Column) -> Column:
-        to = zone_name(t["landingZone"])
-        frm = F.coalesce(zone_name(F.get(ht, i - 1)["landingZone"]), F.lit("Tee Pad"))
-        fairway_k = F.size(F.filter(F.slice(ht, 1, i), lambda x: x["landingZone"] == "center"))
+    """Throws of one hole with origin, destination, type, result at stake, feet and made-from band.
+
+    Built in two passes so that zone names and the fairway count are computed
+    once per throw and the classification reads them as plain fields.
+    """
+    def zones(t: Column, i: Column) -> Column:
+        return F.struct(
+            (i + 1).alias("throw_number"),
+            F.coalesce(zone_name(F.get(ht, i - 1)["landingZone"]), F.lit("Tee Pad")).alias("throw_from"),
+            zone_name(t["landingZone"]).alias("throw_to"),
+            F.size(F.filter(F.slice(ht, 1, i), lambda x: x["landingZone"] == "center")).alias("fairway_k"),
+            zero_as_null(t["distance"] * F.lit(3.28084)).alias("distance_ft"))
+
+    def classify(z: Column) -> Column:
+        frm, to, feet, n = z["throw_from"], z["throw_to"], z["distance_ft"], z["throw_number"]
         ttype = (F.when(frm == "Tee Pad", "Teeshot").when(frm == "Out of Bounds", "Penalty")
                  .when(frm == "Off Fairway", "Scramble").when(frm.isin("Circle 1", "Circle 2"), "Putt")
-                 .when((frm == "Fairway") & (par - fairway_k >= 4), "Fairway")
+                 .when((frm == "Fairway") & (par - z["fairway_k"] >= 4), "Fairway")
                  .when(frm == "Fairway", "Approach"))
-        feet = zero_as_null(t["distance"] * F.lit(3.28084))
         made = F.when(to == "Basket",
                       F.when((frm == "Circle 1") & (feet < 11), "Tap In")
                       .when((frm == "Circle 1") & (feet < 22), "C1 Middle")
@@ -65,10 +74,10 @@ def _throw_array(ht: Column, par: Column) -> Column:
                       .when((frm == "Circle 2") & (feet < 55), "C2 Middle")
                       .when(frm == "Circle 2", "C2 Long")
                       .otherwise(frm))
-        return F.struct((i + 1).alias("throw_number"), frm.alias("throw_from"), to.alias("throw_to"),
-                        ttype.alias("throw_type"), hole_result(i + 1, par).alias("throw_for"),
+        return F.struct(n.alias("throw_number"), frm.alias("throw_from"), to.alias("throw_to"),
+                        ttype.alias("throw_type"), hole_result(n, par).alias("throw_for"),
                         feet.alias("distance_ft"), made.alias("made_from"))
-    return F.transform(ht, one)
+    return F.transform(F.transform(ht, zones), classify)
 
 
 STAT_NAMES = ["fairway_hits", "fairway_attempts", "gir_c2", "gir_c1", "parked", "c1_putts_made",
@@ -171,10 +180,13 @@ def round_base(cards: DataFrame) -> DataFrame:
             play_order(i + 1, starting_hole, n_played).alias("play_order"),
             h["hole_distance"].alias("hole_distance"),
             F.when(h.isNotNull(), F.lit(True)).alias("_has_hole"),
-            tarr.alias("throws"), _throw_stats(tarr, par).alias("stats"))
+            tarr.alias("throws"))
 
-    played = F.filter(F.transform(e["holeScores"], hole_row),
-                      lambda p: (p["strokes"] > 0) & p["_has_hole"].isNotNull())
+    # statistics read the finished throw array of each hole, so it is built once
+    played = F.transform(
+        F.filter(F.transform(e["holeScores"], hole_row),
+                 lambda p: (p["strokes"] > 0) & p["_has_hole"].isNotNull()),
+        lambda p: p.withField("stats", _throw_stats(p["throws"], p["par"])))
     strokes = _sum_field(e["holeScores"], "strokes")
     members = F.size("member_ids")
     return rows.select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstat.functions import bearing_degrees, cardinal_direction, distance_meters, iso_utc, split_first, split_second
+from chainstat.operators.relational import spread
 from chainstat.schema import COPY_FIELDS, DOC_SCHEMA
 
 JSON_OBJECT = r"^\s*\{"
@@ -22,7 +23,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
 
     Adds ``doc`` (the typed document) and ``scorecard_id``; repeats are kept.
     """
-    parsed = (raw.where(F.col("raw_data").rlike(JSON_OBJECT))
+    parsed = (spread(raw).where(F.col("raw_data").rlike(JSON_OBJECT))
               .withColumn("doc", F.from_json("raw_data", DOC_SCHEMA)))
     return (parsed.where(F.col("doc.objectId").isNotNull())
             .withColumn("scorecard_id", F.col("doc.objectId")))
