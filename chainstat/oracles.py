@@ -28,3 +28,9 @@ def oracle_queries() -> dict[str, str]:
 
     texts = {p.stem: p.read_text() for p in sorted(PACKAGE.rglob("*.sql"))}
     return {name: _expand(text, texts) for name, text in texts.items() if hasattr(jobs, name)}
+
+
+def fragment(name: str) -> str:
+    """The expanded text of any ``<name>.sql`` file, job or fragment."""
+    texts = {p.stem: p.read_text() for p in sorted(PACKAGE.rglob("*.sql"))}
+    return _expand(texts[name], texts)
