@@ -16,7 +16,7 @@ PACKAGE = Path(__file__).parent
 
 
 def _expand(text: str, texts: dict[str, str], depth: int = 0) -> str:
-    if depth > 5:
+    if depth > 12:
         raise ValueError("SQL fragments nest too deeply")
     for name in re.findall(r"\{\{(\w+)\}\}", text):
         text = text.replace("{{" + name + "}}", _expand(texts[name], texts, depth + 1))
