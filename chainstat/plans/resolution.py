@@ -83,12 +83,83 @@ def hole_versions(holes: DataFrame) -> DataFrame:
     return v.withColumn("pref", F.row_number().over(w))
 
 
+# Grid used to block spatial matches: 0.0001 degrees of latitude is about 11.1 m, more than any match
+# distance, so two points within the distance lie in the same or adjacent latitude cells.
+CELL_DEG = 0.0001
+METRES_PER_DEGREE = 6371000.0 * 3.141592653589793 / 180.0
+LON_CELLS = int(round(360 / CELL_DEG))
+
+
+def _spatial_keys(lat: Column, lon: Column, kind: str, reach_m: float) -> tuple[Column, Column]:
+    """(home cell key, probe cell keys) of a point for matches within ``reach_m`` metres.
+
+    Every point within the reach of this one has its home cell among this
+    point's probe cells, so an equi-join of probes to homes finds all such
+    pairs. The longitude reach widens with latitude; longitude cells wrap at
+    180 degrees, and points within 0.1 degree of a pole share one cell.
+    """
+    lat_cell = F.floor(lat / CELL_DEG).cast("bigint")
+    lon_cell = F.pmod(F.floor((lon + 180.0) / CELL_DEG).cast("bigint"), F.lit(LON_CELLS))
+    polar = F.abs(lat) > 89.9
+    lon_span = F.lit(reach_m / METRES_PER_DEGREE) / F.cos(F.radians(F.least(F.abs(lat) + CELL_DEG, F.lit(89.9))))
+    k = F.ceil(lon_span / CELL_DEG).cast("int")
+    home = F.when(polar, F.lit(f"{kind}|polar")).otherwise(F.concat_ws("|", F.lit(kind), lat_cell, lon_cell))
+    probes = F.when(polar, F.array(F.lit(f"{kind}|polar"))).otherwise(F.flatten(F.transform(
+        F.sequence(lat_cell - 1, lat_cell + 1),
+        lambda la: F.transform(F.sequence(-k, k), lambda d: F.concat_ws(
+            "|", F.lit(kind), la, F.pmod(lon_cell + d, F.lit(LON_CELLS)))))))
+    ok = lat.isNotNull() & lon.isNotNull()
+    empty = F.array().cast("array<string>")
+    return F.when(ok, home), F.when(ok, probes).otherwise(empty)
+
+
+def candidate_pairs(versions: DataFrame, overrides: DataFrame | None = None, reach_m: float = 10.0) -> DataFrame:
+    """Pairs (src, dst) of versions on one course, src preferred, that could satisfy a match rule.
+
+    A rule can only hold when the two versions share a hole id, a tee id or a
+    target id, have tees or targets within ``reach_m`` metres, or fall under a
+    manual override of their course and hole number. Each of these is a
+    blocking key; pairs come from equi-joins on (course, key), never from all
+    pairs of a course.
+    """
+    tee_home, tee_probes = _spatial_keys(F.col("tee_latitude"), F.col("tee_longitude"), "tee", reach_m)
+    tgt_home, tgt_probes = _spatial_keys(F.col("target_latitude"), F.col("target_longitude"), "target", reach_m)
+    v = versions.where(F.col("course_id").isNotNull())
+    if overrides is not None:
+        # The override table is a hand-kept list of a few rows; it never grows with the data.
+        ov = F.broadcast(overrides.select("course_id", "hole_number", F.lit(True).alias("_override"))
+                         .dropDuplicates(["course_id", "hole_number"]))
+        v = v.join(ov, ["course_id", "hole_number"], "left")
+        override_key = F.when(F.col("_override"), F.concat_ws("|", F.lit("override"), F.col("hole_number")))
+    else:
+        override_key = F.lit(None).cast("string")
+    ids = F.array(
+        F.when(F.col("hole_id").isNotNull(), F.concat_ws("|", F.lit("hole"), F.col("hole_id"))),
+        F.when(F.col("tee_position_id").isNotNull(), F.concat_ws("|", F.lit("teeid"), F.col("tee_position_id"))),
+        F.when(F.col("target_position_id").isNotNull(),
+               F.concat_ws("|", F.lit("targetid"), F.col("target_position_id"))),
+        override_key)
+    keyed = v.select("course_id", "hole_version", "pref",
+                     F.array_compact(F.concat(ids, F.array(tee_home, tgt_home))).alias("homes"),
+                     F.array_compact(F.concat(ids, tee_probes, tgt_probes)).alias("probes"))
+    homes = keyed.select("course_id", F.col("hole_version").alias("h_version"), F.col("pref").alias("h_pref"),
+                         F.explode("homes").alias("key"))
+    probes = keyed.select("course_id", F.col("hole_version").alias("p_version"), F.col("pref").alias("p_pref"),
+                          F.explode("probes").alias("key"))
+    met = probes.join(homes, ["course_id", "key"]).where(F.col("p_version") != F.col("h_version"))
+    first = F.col("p_pref") < F.col("h_pref")
+    return met.select(F.when(first, F.col("p_version")).otherwise(F.col("h_version")).alias("src"),
+                      F.when(first, F.col("h_version")).otherwise(F.col("p_version")).alias("dst")).distinct()
+
+
 def hole_match_edges(versions: DataFrame, overrides: DataFrame | None = None,
                      tee_gap_m: float = 5.0, fuzzy_m: float = 10.0) -> DataFrame:
     """Directed edges a -> b between versions on the same course, a preferred over b."""
+    pairs = candidate_pairs(versions, overrides, max(tee_gap_m, fuzzy_m))
     a = versions.select(*[F.col(c).alias(f"a_{c}") for c in versions.columns])
     b = versions.select(*[F.col(c).alias(f"b_{c}") for c in versions.columns])
-    pairs = a.join(b, (F.col("a_course_id") == F.col("b_course_id")) & (F.col("a_pref") < F.col("b_pref")))
+    pairs = (pairs.join(a, F.col("src") == F.col("a_hole_version"))
+             .join(b, F.col("dst") == F.col("b_hole_version")))
     if overrides is not None:
         ov = (overrides.select("course_id", "hole_number", "same_tee", "same_target")
               .dropDuplicates(["course_id", "hole_number"]))
