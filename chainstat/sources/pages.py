@@ -224,7 +224,7 @@ def player_ratings(pages: DataFrame) -> DataFrame:
     rating = F.coalesce(
         (first_match(plain, r"(?i)Current Rating:\s*(\d+)")).try_cast("int"),
         (first_match(plain, r"(?i)Rating:\s*(\d+)")).try_cast("int"),
-        (first_match(plain, r"(?i)\b(\d{3,4})\s*rating")).try_cast("int"),
+        (first_match(plain, r"(?i)\b(\d{3,4})\s?rating")).try_cast("int"),
         F.lit(0))
     return p.select("page_id", F.regexp_extract("path", r"^/player/([^/]+)", 1).alias("member_no"),
                     F.nullif(text(F.substring_index(F.get(h1, 0), "#", 1)), F.lit("")).alias("name"),
