@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstat.functions import percent
-from chainstat.operators import keep_one
+from chainstat.operators import Running, keep_one, ordinal, running_aggregates
 
 ROUND_ORDER = ("start_date", "entry_id")
 
@@ -28,18 +28,33 @@ def _holes(fin: DataFrame, *extra: str) -> DataFrame:
     return fin.select("entry_id", "competitor_id", "layout_key", "start_date", *extra, F.inline("played"))
 
 
+def _day(c: str = "start_date") -> Column:
+    return F.to_date(c)
+
+
 def player_rating_history(fin: DataFrame, n: int = 20) -> DataFrame:
-    """Mean of each competitor's last ``n`` rated rounds, at each day's last rated round."""
-    rated = fin.where(F.col("round_rating").isNotNull()).select("competitor_id", "entry_id", "start_date",
-                                                                "round_rating")
-    w = Window.partitionBy("competitor_id").orderBy(*ROUND_ORDER).rowsBetween(1 - n, 0)
-    rolled = rated.select("competitor_id", "entry_id", "start_date",
-                          F.avg("round_rating").over(w).alias("rating"),
-                          F.count("round_rating").over(w).cast("int").alias("rounds"),
-                          F.to_date("start_date").alias("rating_date"))
-    last = keep_one(rolled, ["competitor_id", "rating_date"],
-                    [F.col("start_date").desc(), F.col("entry_id").desc()])
-    return last.select("competitor_id", "rating_date", "rating", "rounds")
+    """Mean of each competitor's last ``n`` rated rounds, at each day's last rated round.
+
+    Rated rounds are numbered per competitor in round order and summed as
+    running totals (exact decimals), both in two levels (``running_aggregates``),
+    so a competitor with a large share of all rounds is spread over its days.
+    The mean over the last ``n`` is the difference of the running total at the
+    round and ``n`` rounds earlier, found by an equi-join on (competitor, number).
+    """
+    rated = fin.where(F.col("round_rating").isNotNull()).select(
+        "competitor_id", "entry_id", "start_date", F.col("round_rating").cast("decimal(38,12)").alias("_r"))
+    order = [F.col(c).asc_nulls_first() for c in ROUND_ORDER]
+    run = running_aggregates(rated, ["competitor_id"], _day(), order, [
+        Running("_seq", "sum", F.lit(1).cast("bigint")), Running("_total", "sum", F.col("_r"))])
+    last = keep_one(run.withColumn("rating_date", _day()), ["competitor_id", "rating_date"],
+                    [F.col("start_date").desc_nulls_last(), F.col("entry_id").desc()])
+    earlier = run.select(F.col("competitor_id").alias("_c"), (F.col("_seq") + n).alias("_at"),
+                         F.col("_total").alias("_before"))
+    j = last.join(earlier, (F.col("competitor_id") == F.col("_c")) & (F.col("_seq") == F.col("_at")), "left")
+    rounds = F.least(F.col("_seq"), F.lit(n))
+    mean = (F.col("_total") - F.coalesce(F.col("_before"), F.lit(0))) / rounds
+    return j.select("competitor_id", "rating_date", mean.cast("double").alias("rating"),
+                    rounds.cast("int").alias("rounds"))
 
 
 def _round_tallies(fin: DataFrame) -> DataFrame:
@@ -54,9 +69,9 @@ def _round_tallies(fin: DataFrame) -> DataFrame:
 
 def monthly_summary(fin: DataFrame, history: DataFrame) -> DataFrame:
     """Per competitor and month: rating and change, rounds, ratings, new layout records, aces, shares."""
-    earlier = Window.partitionBy("competitor_id", "layout_key").orderBy(*ROUND_ORDER).rowsBetween(
-        Window.unboundedPreceding, -1)
-    r = _round_tallies(fin).withColumn("_prev_best", F.min("round_score").over(earlier))
+    order = [F.col(c).asc_nulls_first() for c in ROUND_ORDER]
+    r = running_aggregates(_round_tallies(fin), ["competitor_id", "layout_key"], _day(), order,
+                           [Running("_prev_best", "min", F.col("round_score"), inclusive=False)])
     r = r.withColumn("month", F.date_format("start_date", "yyyy-MM"))
     monthly = r.groupBy("competitor_id", "month").agg(
         F.count("*").alias("rounds"), F.avg("round_rating").alias("mean_rating"),
@@ -335,14 +350,17 @@ def hole_streaks(fin: DataFrame, scope: str = "total") -> DataFrame:
     if scope not in scopes:
         raise ValueError("scope must be 'total', 'course' or 'hole'")
     h = _holes(fin, "course_key").withColumn("scope_key", scopes[scope])
-    order = [F.col("start_date"), F.col("entry_id"), F.col("play_order"), F.col("hole_number")]
-    w = Window.partitionBy("competitor_id", "scope_key").orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    h = h.withColumn("_seq", F.row_number().over(w))
+    order = [F.col("start_date").asc_nulls_first(), F.col("entry_id"), F.col("play_order").asc_nulls_first(),
+             F.col("hole_number")]
+    keys = ["competitor_id", "scope_key"]
+    h = ordinal(h, keys, _day(), order)
     s = F.col("hole_score")
-    for name, cond, _ in STREAKS:
-        brk = F.max(F.when(~F.coalesce(cond(s), F.lit(False)), F.col("_seq"))).over(running)
-        h = h.withColumn(name, F.col("_seq") - F.coalesce(brk, F.lit(0)))
+    # a run ends at the last hole that broke it: the running maximum of the positions of breaking holes
+    breaks = [Running(f"_brk_{name}", "max", F.when(~F.coalesce(cond(s), F.lit(False)), F.col("_seq")))
+              for name, cond, _ in STREAKS]
+    h = running_aggregates(h, keys, _day(), order, breaks)
+    for name, _, _ in STREAKS:
+        h = h.withColumn(name, F.col("_seq") - F.coalesce(F.col(f"_brk_{name}"), F.lit(0)))
     aggs = [F.max(name).cast("bigint").alias(f"longest_{name}") for name, _, _ in STREAKS]
     aggs += [F.max_by(name, "_seq").cast("bigint").alias(f"current_{name}") for name, _, cur in STREAKS if cur]
     out = h.groupBy("competitor_id", "scope_key").agg(*aggs)
@@ -365,9 +383,9 @@ def golden_birdie_tracker(fin: DataFrame, n: int = 10) -> DataFrame:
 def golden_birdie_stats(fin: DataFrame, n: int = 10) -> DataFrame:
     """Per layout and hole: plays, birdie rate, golden birdies earned and rounds needed."""
     h = _holes(fin).withColumn("_birdie", (F.col("hole_score") == -1).cast("int"))
-    w = Window.partitionBy("competitor_id", "layout_key", "hole_number").orderBy(*ROUND_ORDER)
-    h = h.select("*", F.row_number().over(w).alias("_play"),
-                 F.sum("_birdie").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_running"))
+    order = [F.col(c).asc_nulls_first() for c in ROUND_ORDER]
+    h = running_aggregates(h, ["competitor_id", "layout_key", "hole_number"], _day(), order, [
+        Running("_play", "sum", F.lit(1).cast("bigint")), Running("_running", "sum", F.col("_birdie"))])
     earned = (h.where((F.col("_birdie") == 1) & (F.col("_running") == n))
               .select("layout_key", "hole_number", "competitor_id", "_play"))
     per_hole = h.groupBy("layout_key", "hole_number").agg(
