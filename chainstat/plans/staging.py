@@ -139,23 +139,25 @@ def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
     floors, distance and notes form one copy group; the group takes the maximum
     of those fields and its earliest load time. ``keep='first'`` keeps the group
     loaded first (later edits never replace the first load); ``keep='last'``
-    keeps the latest-updated group; ``keep='latest_load'`` the group loaded last. Only one shuffle (on scorecard id) is made.
+    keeps the latest-updated group; ``keep='latest_load'`` the group loaded last. Copy groups are
+    aggregated before the shuffle on scorecard id, and the choice among them is a window over the few
+    groups of each card.
     """
     if keep not in ("first", "last", "latest_load"):
         raise ValueError("keep must be 'first', 'last' or 'latest_load'")
     docs = parse_documents(raw)
     fp = F.sha2(F.to_json(F.col("doc").dropFields(*COPY_FIELDS)), 256)
-    df = docs.select("scorecard_id", "loaded_at", "doc", fp.alias("copy_fp")).repartition("scorecard_id")
-    group = Window.partitionBy("scorecard_id", "copy_fp")
-    df = df.select(
-        "*",
-        F.max("doc.stepCount").over(group).alias("g_steps"),
-        F.max("doc.floorsAscended").over(group).alias("g_up"),
-        F.max("doc.floorsDescended").over(group).alias("g_down"),
-        F.max("doc.distance").over(group).alias("g_distance"),
-        F.max("doc.notes").over(group).alias("g_notes"),
-        F.min("loaded_at").over(group).alias("g_loaded"),
-        F.max("loaded_at").over(group).alias("g_last_loaded"),
+    # One row per copy group, aggregated before the shuffle: repeated loads of a card collapse map-side,
+    # so a card reloaded many times never sends all of its copies to one task.
+    df = docs.groupBy("scorecard_id", fp.alias("copy_fp")).agg(
+        F.any_value(F.col("doc").dropFields(*COPY_FIELDS)).alias("doc"),
+        F.max("doc.stepCount").alias("g_steps"),
+        F.max("doc.floorsAscended").alias("g_up"),
+        F.max("doc.floorsDescended").alias("g_down"),
+        F.max("doc.distance").alias("g_distance"),
+        F.max("doc.notes").alias("g_notes"),
+        F.min("loaded_at").alias("g_loaded"),
+        F.max("loaded_at").alias("g_last_loaded"),
     )
     updated = iso_utc(F.col("doc.updatedAt"))
     if keep == "first":
@@ -164,7 +166,7 @@ def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
         order = [updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last(), F.col("g_loaded").asc()]
     else:
         order = [F.col("g_last_loaded").desc(), updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last()]
-    pick = Window.partitionBy("scorecard_id").orderBy(*order, F.col("copy_fp"), F.col("loaded_at"))
+    pick = Window.partitionBy("scorecard_id").orderBy(*order, F.col("copy_fp"))
     best = df.withColumn("_rn", F.row_number().over(pick)).where(F.col("_rn") == 1)
     merged = best.withColumn(
         "doc", F.col("doc").withField("stepCount", F.col("g_steps"))
