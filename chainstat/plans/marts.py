@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainstat.functions import percent
+from chainstat.functions import date_parts, percent
 from chainstat.plans.facts import STAT_NAMES
 from chainstat.plans.warehouse import Warehouse
 
@@ -96,9 +96,7 @@ def rounds(wh: Warehouse) -> DataFrame:
         F.col("dim_course_name").alias("course_name"), F.col("layout_key").alias("layout_sk"),
         "course_layout_name", F.col("dim_layout_name").alias("layout_name"),
         F.col("layout_hole_count").alias("hole_count"), F.col("round_format").alias("format"),
-        F.col("start_date").alias("date"), F.date_format("start_date", "MMM d, yyyy").alias("date_formatted"),
-        F.year("start_date").alias("year"), F.month("start_date").alias("month"),
-        F.dayofmonth("start_date").alias("day"), F.col("round_strokes").alias("strokes"),
+        F.col("start_date").alias("date"), *date_parts("start_date"), F.col("round_strokes").alias("strokes"),
         F.col("round_par").alias("par"), F.col("round_score").alias("score"),
         F.col("round_score_display").alias("score_display"), F.round("round_rating").alias("rating"),
         "starting_score", *round_columns(F.col("played")),

@@ -54,3 +54,24 @@ def test_haversine_one_degree_of_latitude(spark):
     got = one_col(spark, [(0.0, 0.0, 1.0, 0.0)], "a double, b double, c double, d double",
                   distance_meters("a", "b", "c", "d"))[0]
     assert abs(got - 111194.93) < 0.1
+
+
+def test_surrogate_key_is_null_safe(spark):
+    from chainstat.functions import surrogate_key
+
+    df = spark.createDataFrame([("a", None), ("a", ""), ("a", None)], "x string, y string")
+    keys = [r.k for r in df.select(surrogate_key("x", "y").alias("k")).collect()]
+    assert keys[0] == keys[2] and keys[0] != keys[1] and len(keys[0]) == 32
+
+
+def test_localize_and_date_parts(spark):
+    import datetime as dt
+
+    from chainstat.functions import date_parts, localize
+
+    df = spark.createDataFrame([(dt.datetime(2024, 6, 1, 14, 0),)], "ts timestamp_ntz")
+    r = df.select(localize("ts", "America/New_York").alias("local"),
+                  localize(localize("ts", "America/New_York"), "America/New_York", to_local=False).alias("back"),
+                  *date_parts("ts")).first()
+    assert r.local == dt.datetime(2024, 6, 1, 10, 0) and r.back == dt.datetime(2024, 6, 1, 14, 0)
+    assert (r.date_formatted, r.year, r.month, r.day) == ("Jun 1, 2024", 2024, 6, 1)
