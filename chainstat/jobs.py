@@ -186,9 +186,18 @@ def course_records(spark, tables_dir, top: int = 100):
     return insights.course_records(_fin(spark, tables_dir), read_table(spark, tables_dir, "layout_attributes"), top)
 
 
+MAX_RATING_BANDS = 100
+
+
 def rating_bands(spark, tables_dir):
-    """The rating divisions as (division, min, max) tuples: a fixed six-row parameter table."""
-    rows = read_table(spark, tables_dir, "rating_bands").orderBy("division").collect()
+    """The rating divisions as (division, min, max) tuples: a small parameter table read to the driver.
+
+    It becomes one column expression per division, so its size is checked.
+    """
+    rows = (read_table(spark, tables_dir, "rating_bands").orderBy("division")
+            .limit(MAX_RATING_BANDS + 1).collect())
+    if len(rows) > MAX_RATING_BANDS:
+        raise ValueError(f"rating_bands holds more than {MAX_RATING_BANDS} divisions; it is a parameter table")
     return [(r["division"], r["min_rating"], r["max_rating"]) for r in rows]
 
 

@@ -6,6 +6,7 @@ Used only by tests, page by page on the driver, to check the Spark extraction jo
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from urllib.parse import parse_qs, urlparse
 
@@ -178,3 +179,62 @@ def live_round_scores(pages):
                         _int_or_none(cell(cells, "rating") or ""), _int_or_none(cell(cells, "score") or ""),
                         _int_or_none(cell(cells, "total") or "")))
     return out
+
+
+def division_results(pages):
+    out = []
+    for page_id, url, html in pages:
+        if not path_of(url).startswith("/tour/event/"):
+            continue
+        for t_index, table in enumerate(parse(html).find_all("table")):
+            heads = [h or f"Col_{i}" for i, h in enumerate(_table_headers(table))]
+            # a repeated header takes its position as a suffix, so every cell keeps its own key
+            heads = [h if h not in heads[:i] else f"{h}_{i}" for i, h in enumerate(heads)]
+            if not any(w in " ".join(heads).lower() for w in ("place", "points", "name", "pdga", "rating")):
+                continue
+            for r_index, cells in enumerate(_data_rows(table)):
+                if len(cells) < len(heads):
+                    continue
+                out.append((page_id, t_index, r_index,
+                            {h: c.text().strip() for h, c in zip(heads, cells)}))
+    return out
+
+
+def member_profiles(roster, pages):
+    """roster rows (name, pdga_id); pages rows (page_id, url, html, fetched_at)."""
+    fetched = {p[0]: p[3] for p in pages}
+    ratings = player_ratings([p[:3] for p in pages])
+    newest = {}
+    for page_id, member_no, name, rating in ratings:
+        key = (fetched[page_id], page_id)
+        if member_no not in newest or key > newest[member_no][0]:
+            newest[member_no] = (key, page_id, name, rating)
+    history = defaultdict(list)
+    for page_id, url, html in [p[:3] for p in pages]:
+        m = re.fullmatch(r"/player/(\d+)", path_of(url))
+        if not m:
+            continue
+        table = next((t for t in parse(html).find_all("table")
+                      if any(w in " ".join(_table_headers(t)).lower() for w in ("place", "points", "tournament", "dates"))),
+                     None)
+        if table is None:
+            continue
+        for cells in _data_rows(table):
+            if len(cells) < 5:
+                continue
+            link = next((a for a in cells[2].find_all("a") if re.search(r"/tour/event/[^/#?]+", a.attrs.get("href") or "")),
+                        None)
+            if re.fullmatch(r"-?\d+", cells[0].text().strip()) and link is not None:
+                history[page_id].append(re.search(r"/tour/event/([^/#?]+)", link.attrs["href"]).group(1))
+    out = []
+    for name, pdga_id in roster:
+        digits = re.sub(r"\D", "", pdga_id or "")
+        if not digits:
+            continue
+        if digits in newest:
+            _, page_id, player_name, rating = newest[digits]
+            events = history.get(page_id, [])
+            out.append((name, digits, player_name, rating, len(events), events[-1] if events else None))
+        else:
+            out.append((name, digits, None, None, 0, None))
+    return out

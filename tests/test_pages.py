@@ -8,7 +8,7 @@ from chainstat import jobs
 from tests import page_reference as ref
 from tests.compare import _close, _norm
 
-CASES = ["player_ratings", "player_history", "event_listings", "live_round_scores"]
+CASES = ["player_ratings", "player_history", "event_listings", "live_round_scores", "division_results"]
 
 
 def _rows(df):
@@ -25,3 +25,13 @@ def test_page_job_matches_python_reading(spark, name, folder):
     assert len(got) == len(want)
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_member_profiles_match_python_reading(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pages = jobs.read_table(spark, tables, "scraped_pages").select("page_id", "url", "html", "fetched_at").collect()
+    roster = jobs.read_table(spark, tables, "roster").select("name", "pdga_id").collect()
+    want = sorted((tuple(_norm(x) for x in r) for r in ref.member_profiles(roster, pages)), key=repr)
+    got = _rows(jobs.member_profiles(spark, tables))
+    assert got == want
