@@ -147,9 +147,8 @@ def player_stats_summary(stats: DataFrame, competitors: Sequence[str] | None = N
         return long.select("metric", "competitor_id", "value")
     spark = stats.sparkSession
     wanted = spark.createDataFrame([(c,) for c in dict.fromkeys(competitors)], "competitor_id string")
-    metrics = spark.createDataFrame([(m, i) for i, m in enumerate(STAT_METRICS)], "metric string, _i int")
-    # Both parameter tables are as small as the list the caller passed in.
-    grid = F.broadcast(wanted).join(F.broadcast(metrics), how="cross")
+    # every chosen competitor gets one row per metric, found or not
+    grid = wanted.select("competitor_id", F.explode(F.array(*[F.lit(m) for m in STAT_METRICS])).alias("metric"))
     return (grid.join(long, ["competitor_id", "metric"], "left")
             .select("metric", "competitor_id", "value"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstat.functions import date_parts, percent
+from chainstat.operators import ordinal
 from chainstat.plans.facts import STAT_NAMES
 from chainstat.plans.warehouse import Warehouse
 
@@ -194,7 +195,10 @@ def filter_options(wh: Warehouse, courses: Sequence[str] = ()) -> DataFrame:
     layout_names = (lay.join(wh.dim_layout.select("layout_key", "layout_name"), "layout_key")
                     .select(F.lit("layout").alias("kind"), F.col("layout_name").alias("value")))
     allv = players.unionByName(course_names).unionByName(layout_names).where(F.col("value").isNotNull()).distinct()
-    return allv.withColumn("ordinal", F.row_number().over(Window.partitionBy("kind").orderBy("value")))
+    # Position within the kind in byte order, numbered in two levels over 3-character prefixes (a
+    # prefix orders like the whole text), so no single task numbers every name of a kind.
+    numbered = ordinal(allv, ["kind"], F.substring("value", 1, 3), [F.col("value")], name="ordinal")
+    return numbered.select("kind", "value", F.col("ordinal").cast("int"))
 
 
 __all__ = ["hole_results", "rounds", "search_base", "search_rounds", "rounds_summary", "round_percentages",
