@@ -249,19 +249,21 @@ def rating_percentiles(fin: DataFrame, accuracy: int = 10000) -> DataFrame:
 def head_to_head(fin: DataFrame) -> DataFrame:
     """Per pair of competitors who played the same card: meetings, wins, ties, strokes, means.
 
-    Pairs are formed inside each card (a card holds a handful of entries), then
-    summed per pair with partial aggregation.
+    The result is defined per pair that met, so every meeting is a row: rounds
+    are paired by an equi-join on the card (one round per competitor and card,
+    the smallest entry id), then summed per pair with partial aggregation. The
+    join lets adaptive execution split a card with very many entries over
+    several tasks instead of building it as one array in one task.
     """
     r = fin.where(F.col("round_score").isNotNull()).select(
-        "scorecard_id", F.struct("competitor_id", "entry_id", "round_score", "round_strokes", "round_rating").alias("r"))
-    per_card = r.groupBy("scorecard_id").agg(F.array_sort(F.collect_list("r")).alias("rs"))
-    # One round per competitor per card: the smallest entry id (the sorted array puts it first).
-    firsts = F.filter(F.col("rs"), lambda x, i: (i == 0) | (F.get(F.col("rs"), i - 1)["competitor_id"]
-                                                           != x["competitor_id"]))
-    f = per_card.select(firsts.alias("f"))
-    pairs = f.select(F.explode(F.flatten(F.transform(F.col("f"), lambda a: F.transform(
-        F.filter(F.col("f"), lambda b: b["competitor_id"] > a["competitor_id"]),
-        lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("m"))
+        "scorecard_id", "competitor_id", "entry_id", "round_score", "round_strokes", "round_rating")
+    one = keep_one(r, ["scorecard_id", "competitor_id"], [F.col("entry_id")])
+    side = ["competitor_id", "entry_id", "round_score", "round_strokes", "round_rating"]
+    left = one.select(F.col("scorecard_id").alias("_card"), F.struct(*side).alias("a"))
+    right = one.select(F.col("scorecard_id").alias("_card_b"), F.struct(*side).alias("b"))
+    pairs = left.join(right, (F.col("_card") == F.col("_card_b"))
+                      & (F.col("a.competitor_id") < F.col("b.competitor_id"))).select(
+        F.struct(F.col("a"), F.col("b")).alias("m"))
     a, b = F.col("m.a"), F.col("m.b")
     agg = pairs.groupBy(a["competitor_id"].alias("player_a"), b["competitor_id"].alias("player_b")).agg(
         F.count("*").alias("meetings"),
