@@ -238,3 +238,60 @@ def member_profiles(roster, pages):
         else:
             out.append((name, digits, None, None, 0, None))
     return out
+
+
+MONTHS = {m: i for i, m in enumerate(["january", "february", "march", "april", "may", "june", "july", "august",
+                                       "september", "october", "november", "december"], start=1)}
+
+
+def _first_date(html):
+    """The first match of the first date form (M/D/YYYY, YYYY-MM-DD, Month D, YYYY) found on the page."""
+    import datetime as dt
+
+    for pattern in (r"(\d{1,2})/(\d{1,2})/(\d{4})", r"(\d{4})-(\d{2})-(\d{2})", r"([A-Za-z]+) (\d{1,2}),? (\d{4})"):
+        m = re.search(pattern, html or "")
+        if not m:
+            continue
+        a, b, c = m.groups()
+        try:
+            if "/" in m.group(0):
+                return dt.date(int(c), int(a), int(b))
+            if "-" in m.group(0):
+                return dt.date(int(a), int(b), int(c))
+            month = MONTHS.get(a.lower())
+            return dt.date(int(c), month, int(b)) if month else None
+        except ValueError:
+            return None
+    return None
+
+
+def course_index(pages):
+    mentions = defaultdict(list)
+    for page_id, url, html in pages:
+        m = re.fullmatch(r"/tour/event/([^/]+)/?", path_of(url))
+        if not m:
+            continue
+        date = _first_date(html)
+        names = set()
+
+        def walk(node):
+            for c in node.children:
+                if isinstance(c, Node):
+                    if not any(isinstance(x, Node) for x in c.children):
+                        t = c.text().strip()
+                        if re.match(r"^Course:\s*\S", t):
+                            names.add(t[len("Course:"):].strip())
+                    walk(c)
+        walk(parse(html))
+        for name in names:
+            mentions[name].append((m.group(1), date))
+    out = []
+    for name, hits in mentions.items():
+        dates = [d for _, d in hits if d is not None]
+        out.append((name, sorted({e for e, _ in hits}), min(dates) if dates else None, max(dates) if dates else None))
+    return out
+
+
+def event_divisions(pages):
+    main = {"MPO", "MA1", "MA2", "MA3", "MA40", "MA50"}
+    return sorted({(r[1], r[2]) for r in live_round_scores(pages) if r[3] == 1 and r[2] in main})

@@ -35,3 +35,29 @@ def test_member_profiles_match_python_reading(spark, folder):
     want = sorted((tuple(_norm(x) for x in r) for r in ref.member_profiles(roster, pages)), key=repr)
     got = _rows(jobs.member_profiles(spark, tables))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["course_index", "event_divisions"])
+def test_page_summaries_match_python_reading(spark, name, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pages = jobs.read_table(spark, tables, "scraped_pages").select("page_id", "url", "html").collect()
+    want = sorted((tuple(_norm(x) for x in r) for r in getattr(ref, name)(pages)), key=repr)
+    assert _rows(getattr(jobs, name)(spark, tables)) == want
+
+
+def test_crawl_summary_counts_the_extracted_records(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r.item: r["count"] for r in jobs.crawl_summary(spark, tables).collect()}
+    roster = jobs.read_table(spark, tables, "roster").collect()
+    events = set()
+    for fn in (jobs.event_listings, jobs.player_history, jobs.live_round_scores):
+        events |= {r.event_id for r in fn(spark, tables).select("event_id").collect() if r.event_id is not None}
+    courses = set()
+    for fn in (jobs.course_listings, jobs.course_details):
+        courses |= {r.course_id for r in fn(spark, tables).select("course_id").collect() if r.course_id is not None}
+    assert got == {
+        "users": sum(1 for r in roster if any(ch.isdigit() for ch in (r.pdga_id or ""))),
+        "players": jobs.player_ratings(spark, tables).select("member_no").distinct().count(),
+        "events": len(events), "courses": len(courses),
+        "results": jobs.division_results(spark, tables).count()}
