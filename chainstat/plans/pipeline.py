@@ -94,8 +94,8 @@ def weekly_refresh(spark: SparkSession, card_loads: DataFrame, roster: DataFrame
     root = root.rstrip("/")
     selected = rawsrc.select_user_scorecards(card_loads, roster, with_text=True)
     landed = rawsrc.land_snapshots(selected, f"{root}/snapshots", run_time)
-    store = rawsrc.read_snapshots(spark, f"{root}/snapshots")
-    loaded = rawsrc.load_snapshots(rawsrc.newest_snapshots(store), f"{root}/raw", f"{root}/rejects")
+    latest = rawsrc.read_latest_snapshots(spark, f"{root}/snapshots")
+    loaded = rawsrc.load_snapshots(latest, f"{root}/raw", f"{root}/rejects")
     raw = spark.read.parquet(f"{root}/raw")
     wh = Warehouse(spark, raw, overrides, root=f"{root}/work")
     built = build_warehouse(wh, f"{root}/warehouse")
