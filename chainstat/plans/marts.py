@@ -148,21 +148,26 @@ def search_rounds(wh: Warehouse, **filters) -> DataFrame:
 
 
 def rounds_summary(found: DataFrame) -> DataFrame:
-    """One summary row over a search result (rows of ``search_base``)."""
-    holes = found.select("entry_id", F.inline("played"))
-    per_round = found.agg(F.count("*").alias("rounds"), F.avg("round_rating").alias("mean_rating"),
-                          F.avg("round_score").alias("mean_score"))
-    tallies = [F.count_if(F.col("hole_result") == name).alias(n)
-               for n, name in [("aces", "Ace"), ("eagles", "Eagle"), ("birdies", "Birdie"), ("pars", "Par"),
-                               ("bogeys", "Bogey"), ("doubles", "Double Bogey"), ("triples", "Triple Bogey"),
-                               ("quads", "Quadruple Bogey+")]]
-    per_hole = holes.agg(*tallies, F.count("*").alias("_holes"), F.max("hole_number").alias("_widest"))
-    # Both sides are single-row global aggregates; joining on a constant key pairs them.
-    out = per_round.withColumn("_k", F.lit(1)).join(per_hole.withColumn("_k", F.lit(1)), "_k")
+    """One summary row over a search result (rows of ``search_base``).
+
+    Each round's played-hole array is tallied in place, then one global
+    aggregate (partial per task, final on one row) sums the rounds.
+    """
+    names = [("aces", "Ace"), ("eagles", "Eagle"), ("birdies", "Birdie"), ("pars", "Par"), ("bogeys", "Bogey"),
+             ("doubles", "Double Bogey"), ("triples", "Triple Bogey"), ("quads", "Quadruple Bogey+")]
+    p = F.col("played")
+    per_round = found.select(
+        "round_rating", "round_score", F.size(p).alias("_holes"),
+        F.array_max(F.transform(p, lambda h: h["hole_number"])).alias("_widest"),
+        *[_count(p, lambda h, name=name: h["hole_result"] == name).alias(n) for n, name in names])
+    out = per_round.agg(
+        F.count("*").alias("rounds"), F.avg("round_rating").alias("mean_rating"),
+        F.avg("round_score").alias("mean_score"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n, _ in names],
+        F.sum("_holes").alias("_holes"), F.max("_widest").alias("_widest"))
     return out.select(
         F.col("rounds").cast("bigint"), "mean_rating", "mean_score",
-        *[F.col(n).cast("bigint") for n in ("aces", "eagles", "birdies", "pars", "bogeys", "doubles", "triples",
-                                            "quads")],
+        *[F.col(n).cast("bigint") for n, _ in names],
         percent("birdies", "_holes").alias("birdie_pct"), percent("pars", "_holes").alias("par_pct"),
         percent("bogeys", "_holes").alias("bogey_pct"),
         F.greatest(F.coalesce(F.col("_widest"), F.lit(0)), F.lit(18)).cast("int").alias("card_width"))
