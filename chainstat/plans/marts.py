@@ -93,7 +93,7 @@ def rounds(wh: Warehouse) -> DataFrame:
     return df.select(
         F.col("entry_id").alias("round_sk"), F.col("competitor_id").alias("player_sk"),
         F.col("competitor_full_name").alias("player"), "username",
-        F.col("is_account").alias("is_udisc_user"), F.col("course_key").alias("course_sk"),
+        F.col("is_account").alias("is_account_user"), F.col("course_key").alias("course_sk"),
         F.col("dim_course_name").alias("course_name"), F.col("layout_key").alias("layout_sk"),
         "course_layout_name", F.col("dim_layout_name").alias("layout_name"),
         F.col("layout_hole_count").alias("hole_count"), F.col("round_format").alias("format"),

@@ -1,4 +1,4 @@
-"""Contract checks of jobs that write files or whose output has no reference SQL, on the sf0.01 tables."""
+"""Checks of jobs that write files or whose output has no reference SQL, against what each job promises, on the sf0.01 tables."""
 
 import datetime as dt
 import json

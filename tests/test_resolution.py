@@ -49,9 +49,11 @@ def _pref(versions):
         by_course[d["row"].course_id].append(key)
     pref = {}
     for course, keys in by_course.items():
+        def status(s):
+            return 0 if s == "active" else (1 if s is not None else 2)
+
         def order(k):
             d, r = versions[k], versions[k]["row"]
-            status = lambda s: 0 if s == "active" else (1 if s is not None else 2)
             return (r.hole_id is None, d["first"] is None, d["first"] or 0, d["last"] is None,
                     -(d["last"].timestamp()) if d["last"] else 0, status(r.tee_status), status(r.target_status),
                     -len(d["cards"]), k)
