@@ -25,13 +25,19 @@ RESULT_BY_SCORE = [
 ]
 
 
-def hole_result(strokes, par) -> Column:
-    """Ace for one stroke, else the name of strokes - par (NULL beyond +4)."""
+def hole_result(strokes, par, open_ended: bool = False) -> Column:
+    """Ace for one stroke, else the name of strokes - par.
+
+    Beyond +4 the result is NULL, unless ``open_ended`` is set, in which case
+    every score of +4 or worse is 'Quadruple Bogey+' as its name says.
+    """
     st, p = _col(strokes), _col(par)
     score = st - p
     expr = F.when(st == 1, F.lit("Ace"))
     for value, name in RESULT_BY_SCORE:
         expr = expr.when(score == value, F.lit(name))
+    if open_ended:
+        expr = expr.when(score > 4, F.lit(RESULT_BY_SCORE[-1][1]))
     return expr
 
 

@@ -57,6 +57,17 @@ def player_rating_history(fin: DataFrame, n: int = 20) -> DataFrame:
                     rounds.cast("int").alias("rounds"))
 
 
+def rating_history_wide(history: DataFrame, competitors: Sequence[str]) -> DataFrame:
+    """Rating history of chosen competitors as one row per date and one column per competitor.
+
+    The competitors are listed explicitly, so the pivot needs no pass to find
+    its columns and the column set is known before the data is read.
+    """
+    return (history.where(F.col("competitor_id").isin(list(competitors)))
+            .groupBy("rating_date").pivot("competitor_id", list(competitors)).agg(F.first("rating"))
+            .orderBy("rating_date"))
+
+
 def _round_tallies(fin: DataFrame) -> DataFrame:
     p = F.col("played")
     return fin.select(

@@ -75,3 +75,13 @@ def test_localize_and_date_parts(spark):
                   *date_parts("ts")).first()
     assert r.local == dt.datetime(2024, 6, 1, 10, 0) and r.back == dt.datetime(2024, 6, 1, 14, 0)
     assert (r.date_formatted, r.year, r.month, r.day) == ("Jun 1, 2024", 2024, 6, 1)
+
+
+def test_open_ended_results_name_every_score_past_four(spark):
+    from chainstat.functions import hole_result
+
+    df = spark.createDataFrame([(9, 3), (7, 3), (1, 3)], "s int, p int")
+    closed = [r.x for r in df.select(hole_result("s", "p").alias("x")).collect()]
+    opened = [r.x for r in df.select(hole_result("s", "p", open_ended=True).alias("x")).collect()]
+    assert closed == [None, "Quadruple Bogey+", "Ace"]
+    assert opened == ["Quadruple Bogey+", "Quadruple Bogey+", "Ace"]

@@ -129,3 +129,16 @@ def test_hole_geometry_matches_haversine_and_compass(spark):
         assert g.direction_16 == names16[int(((bearing + 11.25) % 360) // 22.5)]
         assert g.direction_8 == names16[2 * int(((bearing + 22.5) % 360) // 45)]
         assert g.direction_4 == names16[4 * int(((bearing + 45) % 360) // 90)]
+
+
+def test_rating_history_wide_has_one_column_per_chosen_competitor(spark):
+    from chainstat.plans.insights import rating_history_wide
+
+    tables = _tables()
+    history = jobs.player_rating_history(spark, tables)
+    chosen = [r.competitor_id for r in history.select("competitor_id").distinct().orderBy("competitor_id").limit(3).collect()]
+    wide = rating_history_wide(history, chosen)
+    assert wide.columns == ["rating_date", *chosen]
+    long = {(r.rating_date, r.competitor_id): r.rating for r in history.where(F.col("competitor_id").isin(chosen)).collect()}
+    got = {(r.rating_date, c): r[c] for r in wide.collect() for c in chosen if r[c] is not None}
+    assert got == long
