@@ -142,3 +142,23 @@ def test_rating_history_wide_has_one_column_per_chosen_competitor(spark):
     long = {(r.rating_date, r.competitor_id): r.rating for r in history.where(F.col("competitor_id").isin(chosen)).collect()}
     got = {(r.rating_date, c): r[c] for r in wide.collect() for c in chosen if r[c] is not None}
     assert got == long
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loading_twice_or_repartitioning_changes_nothing(spark):
+    from chainstat.plans.warehouse import Warehouse
+
+    tables = _tables()
+    raw = jobs.read_table(spark, tables, "card_loads")
+    overrides = jobs.read_table(spark, tables, "hole_overrides")
+    once = Warehouse(spark, raw, overrides, materialize=False)
+    twice = Warehouse(spark, raw.unionByName(raw).repartition(7), overrides, materialize=False)
+    single = Warehouse(spark, raw.repartition(1), overrides, materialize=False)
+    for other in (twice, single):
+        assert _same(once.cards.drop("holes", "entries"), other.cards.drop("holes", "entries"))
+        assert _same(once.fct_round, other.fct_round)
+        assert _same(once.dim_player, other.dim_player)
+        assert _same(once.dim_layout, other.dim_layout)
