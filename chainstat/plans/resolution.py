@@ -126,9 +126,10 @@ def candidate_pairs(versions: DataFrame, overrides: DataFrame | None = None, rea
     tgt_home, tgt_probes = _spatial_keys(F.col("target_latitude"), F.col("target_longitude"), "target", reach_m)
     v = versions.where(F.col("course_id").isNotNull())
     if overrides is not None:
-        # The override table is a hand-kept list of a few rows; it never grows with the data.
-        ov = F.broadcast(overrides.select("course_id", "hole_number", F.lit(True).alias("_override"))
-                         .dropDuplicates(["course_id", "hole_number"]))
+        # A plain equi-join: adaptive execution broadcasts the override list when its measured size is
+        # small (it is a hand-kept list) and falls back to a shuffle join otherwise.
+        ov = (overrides.select("course_id", "hole_number", F.lit(True).alias("_override"))
+              .dropDuplicates(["course_id", "hole_number"]))
         v = v.join(ov, ["course_id", "hole_number"], "left")
         override_key = F.when(F.col("_override"), F.concat_ws("|", F.lit("override"), F.col("hole_number")))
     else:
@@ -163,8 +164,7 @@ def hole_match_edges(versions: DataFrame, overrides: DataFrame | None = None,
     if overrides is not None:
         ov = (overrides.select("course_id", "hole_number", "same_tee", "same_target")
               .dropDuplicates(["course_id", "hole_number"]))
-        # The override table is a hand-kept list of a few rows; it never grows with the data.
-        ov = F.broadcast(ov.select(*[F.col(c).alias(f"o_{c}") for c in ov.columns]))
+        ov = ov.select(*[F.col(c).alias(f"o_{c}") for c in ov.columns])
         pairs = pairs.join(ov, (F.col("o_course_id") == F.col("a_course_id"))
                            & (F.col("o_hole_number") == F.col("a_hole_number"))
                            & (F.col("o_hole_number") == F.col("b_hole_number")), "left")
