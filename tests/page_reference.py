@@ -295,3 +295,50 @@ def course_index(pages):
 def event_divisions(pages):
     main = {"MPO", "MA1", "MA2", "MA3", "MA40", "MA50"}
     return sorted({(r[1], r[2]) for r in live_round_scores(pages) if r[3] == 1 and r[2] in main})
+
+
+def event_results(pages_with_time):
+    """pages rows (page_id, url, html, fetched_at); the newest fetch of each URL is read."""
+    newest = {}
+    for page_id, url, html, fetched in pages_with_time:
+        if url not in newest or (fetched, page_id) > (newest[url][3], newest[url][0]):
+            newest[url] = (page_id, url, html, fetched)
+    order = ["", "/results", "/final-results", "/leaderboard"]
+    status_words = ("status", "total players", "event complete")
+    candidates = defaultdict(list)
+    for page_id, url, html, _ in newest.values():
+        m = re.fullmatch(r"/tour/event/([^/]+)(/(?:results|final-results|leaderboard))?/?", path_of(url))
+        if not m:
+            continue
+        for t_index, table in enumerate(parse(html).find_all("table")):
+            heads = [h or f"Col_{i}" for i, h in enumerate(_table_headers(table))]
+            heads = [h if h not in heads[:i] else f"{h}_{i}" for i, h in enumerate(heads)]
+            text = " ".join(heads).lower()
+            if not any(w in text for w in ("place", "player", "pdga", "score", "rating", "name")):
+                continue
+            if any(w in text for w in status_words):
+                continue
+            rows = []
+            for r_index, cells in enumerate(_data_rows(table)):
+                values = [c.text().strip() for c in cells]
+                if len(values) != len(heads) or any(w in " ".join(values).lower() for w in status_words):
+                    continue
+                rows.append((r_index, values))
+            if rows:
+                candidates[m.group(1)].append((order.index(m.group(2) or ""), t_index, page_id, url, heads, rows))
+    out = []
+
+    def num(cells, name):
+        for h, v in cells.items():
+            if h.lower() == name:
+                v = re.sub(r"[\s,]", "", v)
+                return int(v) if re.fullmatch(r"[+-]?\d+", v) else None
+        return None
+
+    for event_id, tables in candidates.items():
+        _, t_index, page_id, url, heads, rows = min(tables, key=lambda t: (t[0], t[1]))
+        for r_index, values in rows:
+            cells = dict(zip(heads, values))
+            out.append((event_id, page_id, url, t_index, r_index, cells, num(cells, "place"), num(cells, "score"),
+                        num(cells, "rating"), num(cells, "total"), num(cells, "final")))
+    return out

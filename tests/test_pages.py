@@ -61,3 +61,11 @@ def test_crawl_summary_counts_the_extracted_records(spark):
         "players": jobs.player_ratings(spark, tables).select("member_no").distinct().count(),
         "events": len(events), "courses": len(courses),
         "results": jobs.division_results(spark, tables).count()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_results_match_python_reading(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pages = jobs.read_table(spark, tables, "scraped_pages").select("page_id", "url", "html", "fetched_at").collect()
+    want = sorted((tuple(_norm(x) for x in r) for r in ref.event_results(pages)), key=repr)
+    assert _rows(jobs.event_results(spark, tables)) == want
