@@ -342,3 +342,63 @@ def event_results(pages_with_time):
             out.append((event_id, page_id, url, t_index, r_index, cells, num(cells, "place"), num(cells, "score"),
                         num(cells, "rating"), num(cells, "total"), num(cells, "final")))
     return out
+
+
+LEAF_TAGS = {"p", "div", "span", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"}
+DIVISION = re.compile(r"\b(MPO|FPO|MA[1-4]|FA[1-4]|MP[4-5]|FP[4-5]|MJ[1-8]|FJ[1-8])\b")
+
+
+def _dates(html):
+    import datetime as dt
+
+    for pattern in (r"\d{1,2}/\d{1,2}/\d{4}", r"\d{4}-\d{2}-\d{2}", r"[A-Za-z]+ \d{1,2},? \d{4}"):
+        found = re.findall(pattern, html or "")
+        if found:
+            break
+    else:
+        return None, None
+
+    def parse_one(s):
+        try:
+            if "/" in s:
+                m, d, y = s.split("/")
+                return dt.date(int(y), int(m), int(d))
+            if "-" in s:
+                y, m, d = s.split("-")
+                return dt.date(int(y), int(m), int(d))
+            name, day, year = s.replace(",", "").split()
+            month = MONTHS.get(name.lower())
+            return dt.date(int(year), month, int(day)) if month and name[0].isupper() else None
+        except ValueError:
+            return None
+    return (parse_one(found[0]) if found else None), (parse_one(found[1]) if len(found) > 1 else None)
+
+
+def event_details(pages):
+    out = []
+    for page_id, url, html in pages:
+        m = re.fullmatch(r"/tour/event/([^/]+)/?", path_of(url))
+        if not m:
+            continue
+        doc = parse(html)
+        leaves = []
+
+        def walk(node):
+            for c in node.children:
+                if isinstance(c, Node):
+                    if c.tag in LEAF_TAGS and not any(isinstance(x, Node) for x in c.children):
+                        leaves.append(c.text().strip())
+                    walk(c)
+        walk(doc)
+        h1, title = doc.find("h1"), doc.find("title")
+        name = h1.text().strip() if h1 is not None else (title.text().strip() if title is not None else None)
+        start, end = _dates(html)
+        location = next((t for t in leaves if re.search(r"(?i)location|venue|address", t)), None)
+        state = None
+        if location is not None:
+            s = re.search(r"([A-Z]{2})\s*$", location)
+            state = s.group(1) if s else None
+        divisions = sorted({c for t in leaves if re.search(r"(?i)div", t) for c in DIVISION.findall(t)})
+        courses = list(dict.fromkeys(t for t in leaves if re.search(r"(?i)course|hole", t)))
+        out.append((page_id, m.group(1), name, start, end, location, state, divisions, courses))
+    return out

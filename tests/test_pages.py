@@ -69,3 +69,13 @@ def test_event_results_match_python_reading(spark, folder):
     pages = jobs.read_table(spark, tables, "scraped_pages").select("page_id", "url", "html", "fetched_at").collect()
     want = sorted((tuple(_norm(x) for x in r) for r in ref.event_results(pages)), key=repr)
     assert _rows(jobs.event_results(spark, tables)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_details_match_python_reading(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pages = jobs.read_table(spark, tables, "scraped_pages").select("page_id", "url", "html").collect()
+    want = sorted((tuple(_norm(x) for x in r) for r in ref.event_details(pages)), key=repr)
+    got = _rows(jobs.event_details(spark, tables))
+    assert len(got) == len(want)
+    assert got == want
