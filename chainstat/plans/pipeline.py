@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,26 @@ def warehouse_tables(wh: Warehouse) -> dict[str, dict[str, DataFrame]]:
     }
 
 
-def build_warehouse(wh: Warehouse, root: str) -> DataFrame:
-    """Full refresh: write every table as Parquet under ``root/<layer>/<table>``; report row counts."""
+def build_warehouse(wh: Warehouse, root: str, parallel_writes: int = 4) -> DataFrame:
+    """Full refresh: write every table as Parquet under ``root/<layer>/<table>``; report row counts.
+
+    The shared layers are built first; the tables derived from them are then
+    written as concurrent Spark jobs (``parallel_writes`` at a time), so their
+    stages share the cluster instead of running one after another.
+    """
     spark = wh.spark
-    written = []
-    for layer, tables in warehouse_tables(wh).items():
-        for name, df in tables.items():
-            path = f"{root.rstrip('/')}/{layer}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            written.append((layer, name, path))
+    for layer in ("cards", "course_holes", "base", "dim_player", "teams", "dim_course", "dim_layout"):
+        getattr(wh, layer)
+    jobs_to_run = [(layer, name, df, f"{root.rstrip('/')}/{layer}/{name}")
+                   for layer, tables in warehouse_tables(wh).items() for name, df in tables.items()]
+
+    def write(job):
+        layer, name, df, path = job
+        df.write.mode("overwrite").parquet(path)
+        return layer, name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        written = list(pool.map(write, jobs_to_run))
     parts = [spark.read.parquet(path).agg(F.count("*").alias("rows"))
              .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
              for layer, name, path in written]
