@@ -17,11 +17,13 @@ r AS (
                coalesce(CASE WHEN json_type(e, '$.users') = 'ARRAY' THEN json_extract_string(e, '$.users[*].objectId') END, []::VARCHAR[])))) AS members,
            CASE WHEN json_type(e, '$.holeScores') = 'ARRAY' THEN json_extract(e, '$.holeScores[*]') END AS scores,
            try_cast(json_extract_string(e, '$.startingScore') AS INTEGER) AS starting_score,
-           try_cast(json_extract_string(e, '$.roundRating') AS DOUBLE) AS round_rating
+           try_cast(json_extract_string(e, '$.roundRating') AS DOUBLE) AS round_rating,
+           timezone('UTC', try_cast(json_extract_string(e, '$.createdAt') AS TIMESTAMPTZ)) AS entry_created_at,
+           timezone('UTC', try_cast(json_extract_string(e, '$.updatedAt') AS TIMESTAMPTZ)) AS entry_updated_at
     FROM e
 )
 SELECT scorecard_id, entry_id, course_key, layout_key, start_date, is_finished, is_deleted, starting_hole_index,
-       card_par, holes, scores, members, starting_score, round_rating,
+       card_par, holes, scores, members, starting_score, round_rating, entry_created_at, entry_updated_at,
        CASE WHEN len(members) = 1 THEN members[1] ELSE array_to_string(members, '_') END AS competitor_id,
        CASE len(members) WHEN 1 THEN 'Singles' WHEN 2 THEN 'Doubles' WHEN 3 THEN 'Triples' ELSE 'Team' END AS round_format,
        list_sum(list_transform(scores, lambda s: try_cast(json_extract_string(s, '$.strokes') AS BIGINT))) AS round_strokes,
