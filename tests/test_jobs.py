@@ -162,3 +162,41 @@ def test_loading_twice_or_repartitioning_changes_nothing(spark):
         assert _same(once.fct_round, other.fct_round)
         assert _same(once.dim_player, other.dim_player)
         assert _same(once.dim_layout, other.dim_layout)
+
+
+def _streaks(rows):
+    """Runs over holes in order: longest of each kind, and the current (last) length of the 'free' runs."""
+    kinds = {"birdie_run": lambda s: s < 0, "par_run": lambda s: s == 0, "bogey_run": lambda s: s > 0,
+             "bogey_free": lambda s: s <= 0, "double_free": lambda s: s < 2, "triple_free": lambda s: s < 3}
+    out = {}
+    for name, ok in kinds.items():
+        run = best = 0
+        for score in rows:
+            run = run + 1 if score is not None and ok(score) else 0
+            best = max(best, run)
+        out[f"longest_{name}"] = best
+        out[f"current_{name}"] = run
+    return out
+
+
+def test_hole_streaks_match_direct_runs(spark):
+    tables = _tables()
+    fin = jobs.warehouse(spark, tables).finished
+    holes = fin.select("competitor_id", "course_key", "layout_key", "start_date", "entry_id",
+                       F.inline("played")).collect()
+    for scope in ("total", "course", "hole"):
+        groups = defaultdict(list)
+        for h in holes:
+            key = {"total": "total", "course": h.course_key, "hole": f"{h.layout_key}#{h.hole_number}"}[scope]
+            order = (h.start_date is not None, h.start_date or dt.datetime.min, h.entry_id,
+                     h.play_order is not None, h.play_order or 0, h.hole_number)
+            groups[(h.competitor_id, key)].append((order, h.hole_score))
+        got = {(r.competitor_id, r.scope_key): r for r in jobs.hole_streaks(spark, tables, scope=scope).collect()}
+        assert set(got) == set(groups)
+        for k, items in groups.items():
+            want = _streaks([s for _, s in sorted(items, key=lambda x: x[0])])
+            r = got[k]
+            for col in ("longest_birdie_run", "longest_par_run", "longest_bogey_run", "current_bogey_free",
+                        "longest_bogey_free", "current_double_free", "longest_double_free",
+                        "current_triple_free", "longest_triple_free"):
+                assert r[col] == want[col], (scope, k, col)
