@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -21,8 +22,13 @@ def export_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
     for name, df in tables.items():
         csv_path = f"{root.rstrip('/')}/csv/{name}"
         json_path = f"{root.rstrip('/')}/json/{name}"
-        _csv_ready(df).write.mode("overwrite").option("header", True).csv(csv_path)
-        df.write.mode("overwrite").json(json_path)
+        # both formats are written from one extraction of the dataset
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _csv_ready(kept).write.mode("overwrite").option("header", True).csv(csv_path)
+            kept.write.mode("overwrite").json(json_path)
+        finally:
+            kept.unpersist()
         written += [(name, "csv", spark.read.option("header", True).csv(csv_path)),
                     (name, "json", spark.read.text(json_path))]
     parts = [df.agg(F.count("*").alias("rows")).select(F.lit(n).alias("dataset"), F.lit(fmt).alias("format"), "rows")

@@ -9,6 +9,7 @@ appending it twice: stops and restarts lose nothing and duplicate nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,15 @@ RAW_COLUMNS = ["raw_data", "user_name", "file_name", "loaded_at"]
 
 def _write_batch(raw_path: str, reject_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select(*RAW_COLUMNS, F.try_parse_json("raw_data").isNotNull().alias("_ok"))
-        tagged.where("_ok").drop("_ok").write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")
-        tagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(f"{reject_path}/batch={batch_id}")
+        # The batch feeds two writes; it is kept for both (recomputed from its files if an executor is lost).
+        tagged = batch.select(*RAW_COLUMNS, F.try_parse_json("raw_data").isNotNull().alias("_ok")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            tagged.where("_ok").drop("_ok").write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")
+            tagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
+                f"{reject_path}/batch={batch_id}")
+        finally:
+            tagged.unpersist()
     return write
 
 
