@@ -200,3 +200,27 @@ def test_hole_streaks_match_direct_runs(spark):
                         "longest_bogey_free", "current_double_free", "longest_double_free",
                         "current_triple_free", "longest_triple_free"):
                 assert r[col] == want[col], (scope, k, col)
+
+
+def test_rating_line_beats_the_layout_mean_on_held_out_rounds(spark):
+    """Averaged over five held-out fifths of the rated rounds: a single fifth can go either way, since
+    the score explains little of the rating in these tables."""
+    from chainstat.plans.insights import estimate_missing_ratings, rating_fit
+
+    fin = jobs.warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).finished
+    line_total = mean_total = 0.0
+    for fold in range(5):
+        held = (F.abs(F.xxhash64("entry_id")) % 5) == fold
+        fit = rating_fit(fin.where(~held | F.col("round_rating").isNull()))
+        # held-out rated rounds, with their ratings hidden, predicted from the fit on the other rounds
+        test = fin.where(held & F.col("round_rating").isNotNull())
+        hidden = test.withColumn("round_rating", F.lit(None).cast("double"))
+        predicted = (estimate_missing_ratings(hidden, fit).join(test.select("entry_id", "round_rating"), "entry_id")
+                     .join(fit.select("layout_key", "mean_rating"), "layout_key"))
+        errors = predicted.agg(F.avg(F.abs(F.col("predicted") - F.col("round_rating"))).alias("line"),
+                               F.avg(F.abs(F.col("mean_rating") - F.col("round_rating"))).alias("mean"),
+                               F.count("*").alias("n")).first()
+        assert errors.n > 0
+        line_total += errors.line
+        mean_total += errors.mean
+    assert line_total <= mean_total
