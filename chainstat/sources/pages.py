@@ -30,8 +30,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMERIC_REF = r"(&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});)"
+
+
+def _numeric_char(ref: Column) -> Column:
+    """The character of a numeric reference such as '&#233;' or '&#xE9;' (NULL if not a valid code point).
+
+    The code point is written as four big-endian bytes and decoded as UTF-32.
+    """
+    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    is_hex = F.lower(F.substring(ref, 3, 1)) == "x"
+    code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    valid = (code >= 1) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+
 def decode_entities(c) -> Column:
+    """Decode numeric character references, then the named entities of ``ENTITIES`` ('&amp;' last)."""
     s = _col(c)
+    refs = F.array_distinct(F.regexp_extract_all(s, F.lit(NUMERIC_REF), 1))
+    s = F.when(F.size(refs) > 0, F.aggregate(
+        refs, s, lambda acc, ref: F.replace(acc, ref, F.coalesce(_numeric_char(ref), ref)))).otherwise(s)
     for entity, char in ENTITIES:
         s = F.replace(s, F.lit(entity), F.lit(char))
     return s

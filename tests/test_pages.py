@@ -79,3 +79,12 @@ def test_event_details_match_python_reading(spark, folder):
     got = _rows(jobs.event_details(spark, tables))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_text_decodes_numeric_and_named_entities(spark):
+    from chainstat.sources.pages import text
+
+    # made-up markup for the test
+    html = "<p>Caf&#233; &#xE9;t&#xe9; &#128512; &amp; &mdash; &#0; &#xD800;</p>"
+    got = spark.createDataFrame([(html,)], "h string").select(text("h").alias("t")).first().t
+    assert got == "Café été 😀 & — &#0; &#xD800;"
