@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainstat.llm.blocks import block_count, bucket_count, by_bucket, in_blocks, stored
+from chainstat.llm.blocks import (RARITY, RARITY_QUESTION, arrow_table, block_count, bucket_count, bucket_key, by_bucket, in_blocks,
+                                  known_rarity, rarity_answers, rarity_of, rarity_questions, stored)
 from chainstat.llm.components import components
 from chainstat.llm.text import mixed, shingle_sets
 
@@ -39,51 +40,20 @@ def _prefix(size: int) -> int:
 
 
 def _rarity_questions(buckets: int):
-    """Each block's distinct shingles, as 32-bit keys for each bucket, with how many of its documents hold them (1 or more)."""
+    """Each block's distinct shingles with how many of its documents hold them."""
     def ask(table: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(table["text"]))
-        keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        rows = [(b, table["block"][0].as_py(), keys[at].astype(np.uint32).tobytes(), np.minimum(counts[at], 255).astype(np.uint8).tobytes())
-                for b, at in by_bucket(keys, buckets)]
-        return _table(rows, ("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()))
+        return rarity_questions(table["block"][0].as_py(), list(shingle_sets(table["text"])), buckets)
     return ask
 
 
-def _rarity_answers(table: pa.Table) -> pa.Table:
-    """For each block its shingles that other documents hold too, with the binary logarithm of their number."""
-    keys = [np.frombuffer(k.as_py(), np.uint32) for k in table["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint8) for c in table["counts"]])
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, counts, len(distinct))
-    level = np.ceil(np.log2(np.maximum(total, 1))).astype(np.uint8)[at]
-    rows, start = [], 0
-    for block, own in zip(table["block"].to_pylist(), keys):
-        mine = level[start:start + len(own)]
-        start += len(own)
-        common = mine > 0
-        rows.append((block, table["bucket"][0].as_py(), own[common].tobytes(), mine[common].tobytes()))
-    return _table(rows, ("block", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("levels", pa.binary()))
-
-
-def _table(rows: list[tuple], *columns: tuple[str, pa.DataType]) -> pa.Table:
-    values = zip(*rows) if rows else [()] * len(columns)
-    return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(columns, values)})
-
-
 def _signatures(buckets: int):
     """For each document its set's size and digest, and those of its rarest shingles that others hold too."""
     def sign(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        common = [(np.uint64(b) << np.uint64(32) | np.frombuffer(k, np.uint32).astype(np.uint64), np.frombuffer(v, np.uint8))
-                  for b, k, v in zip(*(answers[c].to_pylist() for c in ("bucket", "keys", "levels")))]
-        known = np.concatenate([np.empty(0, np.uint64), *(k for k, _ in common)])
-        order = np.argsort(known)
-        known, level = known[order], np.concatenate([np.empty(0, np.uint8), *(v for _, v in common)])[order]
+        known, level = known_rarity(answers)
         sizes, digests, tokens = [], [], []
         for own in shingle_sets(docs["text"]):
-            bucket = (own >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            key = bucket << np.uint64(32) | own & np.uint64(0xFFFFFFFF)
-            at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-            rank = np.where(known[at] == key, level[at], 0) if len(known) else np.zeros(len(own), np.uint8)
+            key = bucket_key(own, buckets)
+            rank = rarity_of(key, known, level)
             # One order for all documents: by rarity, then by key.
             rarest = np.lexsort((own, key, rank))[:_prefix(len(own))]
             sizes.append(len(own))
@@ -103,7 +73,7 @@ def _token_lists(buckets: int):
             ids = np.repeat(batch.column(0).to_numpy(), [len(t) for t in tokens])
             flat = np.concatenate([np.empty(0, np.uint64), *tokens])
             rows = [(b, flat[at].tobytes(), ids[at].tobytes()) for b, at in by_bucket(flat, buckets)]
-            yield from _table(rows, ("bucket", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())).to_batches()
+            yield from arrow_table(rows, ("bucket", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())).to_batches()
     return deal
 
 
@@ -203,8 +173,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = block_count(docs)
     buckets = bucket_count(blocks)
     blocked = in_blocks(docs, blocks, id_column, text_column)
-    answers = (blocked.groupBy("block").applyInArrow(_rarity_questions(buckets), "bucket int, block int, keys binary, counts binary")
-               .groupBy("bucket").applyInArrow(_rarity_answers, "block int, bucket int, keys binary, levels binary"))
+    answers = (blocked.groupBy("block").applyInArrow(_rarity_questions(buckets), RARITY_QUESTION)
+               .groupBy("bucket").applyInArrow(rarity_answers, RARITY))
     signed = stored(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _signatures(buckets), "doc_id long, n_shingles long, digest binary, tokens binary, text string"), "signatures")
 
