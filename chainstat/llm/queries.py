@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chainstat.llm.decontamination import find_leaks
 from chainstat.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from chainstat.llm.identifiers import scan_identifiers
+from chainstat.llm.language_model import score_documents
+from chainstat.llm.near_duplicates import near_duplicates as find_near_duplicates
 from chainstat.llm.packing import pack_sequences
+from chainstat.llm.repeated_passages import remove_repeats
 from chainstat.llm.token_counts import count_tokens
 from chainstat.llm.toxicity import score_toxicity, train_toxicity
 
@@ -57,3 +60,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, small edits forgiven; a row for each document and item."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    return remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-likelihood of every document under a recurrent language model and under word counts."""
+    return score_documents(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return find_near_duplicates(_table(spark, tables_dir, "documents"))
