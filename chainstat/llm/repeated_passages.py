@@ -29,6 +29,7 @@ LENGTH = 50  # bytes of a repeated stretch
 GRAM = 16
 REACH = LENGTH - GRAM + 1  # grams in a stretch
 STEP = 1 << 20  # stretches parsed at a time
+FINER = 8  # buckets of the dictionary for each bucket of triggers: sorting its suffixes takes many times the room of the text
 NO_ID = np.iinfo(np.int64).max
 PHRASES = "bucket int, block int, starts binary, widths binary, docs binary, text binary"
 
@@ -128,7 +129,7 @@ def _dictionary_entries(buckets: int):
         if repeats.any():
             rows.append((0, number, start[repeats].tobytes(), width[repeats].astype(np.int32).tobytes(), b"", b""))
         asked = np.flatnonzero(~repeats)
-        for b, at in by_bucket(trigger[asked], buckets):
+        for b, at in by_bucket(trigger[asked], buckets * FINER):
             own = asked[at]
             rows.append((b, number, start[own].tobytes(), width[own].astype(np.int32).tobytes(), block.ids[doc[own]].tobytes(),
                          block.data[_ranges(start[own], width[own] + LENGTH - 1)].tobytes()))
