@@ -95,7 +95,8 @@ class Block:
             inside = (doc >= 0) & (start < high - low)
             inside[inside] &= start[inside] < end[doc[inside]]
             start, stop = start[inside], stop[inside]
-            parts.append((least[start], start + low, stop - start, docs[doc[inside]]))
+            # Smallest hashes are small numbers; mixed once more, triggers spread over all buckets.
+            parts.append((mixed(least[start]), start + low, stop - start, docs[doc[inside]]))
         return tuple(np.concatenate(p) for p in zip(*parts)) if parts else (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
 
 
