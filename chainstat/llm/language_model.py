@@ -192,9 +192,11 @@ def _summed_words(table: pa.Table) -> pa.Table:
 
 def train_network(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ClassNetwork:
     """Train on at most TRAINING_TEXTS training documents, those with the smallest hashes of their ids."""
-    rows = (docs.where(F.crc32(F.col(id_column).cast("string").cast("binary")) % 10 != 0)
-            .orderBy(F.xxhash64(id_column), id_column, F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary"))).limit(TRAINING_TEXTS).select(text_column).collect())
-    data, offsets = text_bytes(pa.array([r[0] for r in rows], pa.string()))
+    ids = docs.select(F.col(id_column).alias("_id")).where(F.crc32(F.col("_id").cast("string").cast("binary")) % 10 != 0)
+    chosen = ids.distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS)
+    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select("_id", text_column).collect()
+    rows = sorted(((r[0], r[1] or "") for r in rows))
+    data, offsets = text_bytes(pa.array([r[1] for r in rows], pa.string()))
     _, start, end, first = words(data, offsets)
     return ClassNetwork().train(word_classes(data, start, end), first)
 
