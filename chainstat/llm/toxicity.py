@@ -22,7 +22,7 @@ from chainstat.llm.text import LOWER, mixed, row_slices, text_bytes, words
 FEATURE_BITS = 22
 STEM_BYTES = 4
 THRESHOLD = 0.7
-TRAINING_ROWS = 12_000  # labelled rows that the model learns from, at most
+TRAINING_ROWS = 8_000  # labelled rows that the model learns from, at most
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +65,10 @@ def learn_ftrl(rows: list[np.ndarray], labels: list[int], alpha: float = 2.0, be
     """
     size = 1 << FEATURE_BITS  # the bias is one more feature, free of the penalty
     z, n = np.zeros(size + 1), np.zeros(size + 1)
-    common = np.bincount(np.concatenate([np.empty(0, np.int32), *rows]), minlength=size) >= least_rows
-    rows = [r[common[r]] for r in rows]
+    seen = np.zeros(size, np.int32)
+    for row in rows:
+        seen[row] += 1
+    rows = [r[seen[r] >= least_rows] for r in rows]
     order = np.random.default_rng(11)
 
     def weights(i: np.ndarray) -> np.ndarray:
@@ -80,9 +82,10 @@ def learn_ftrl(rows: list[np.ndarray], labels: list[int], alpha: float = 2.0, be
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -40, 40))) - labels[r]
             z[i] += gradient - (np.sqrt(n[i] + gradient * gradient) - np.sqrt(n[i])) / alpha * w
             n[i] += gradient * gradient
-    w = weights(np.arange(size + 1))
-    index = np.flatnonzero(w[:-1])
-    return ToxicityModel(index.astype(np.int32), w[index].astype(np.float32), float(w[-1]) if rows else -20.0)
+    index = np.flatnonzero(n[:-1])
+    w = weights(index)
+    index, w = index[w != 0], w[w != 0]
+    return ToxicityModel(index.astype(np.int32), w.astype(np.float32), float(weights(np.array([size]))[0]) if rows else -20.0)
 
 
 def id_remainder(column: str, modulus: int) -> Column:
@@ -114,8 +117,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     # At most ``rows`` rows are broadcast, and as many come back to be learned from.
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .mapInArrow(extracted, "doc_id long, label int, numbers binary").collect())
-    found.sort(key=lambda r: (r.doc_id, bytes(r.numbers)))
-    return learn_ftrl([np.frombuffer(r.numbers, np.int32) for r in found], [r.label for r in found])
+    found.sort(key=lambda r: (r.doc_id, r.numbers))
+    labels = [r.label for r in found]
+    return learn_ftrl([np.frombuffer(r.numbers, np.int32) for r in found], labels)
 
 
 def _scorer(model: ToxicityModel):
