@@ -87,7 +87,6 @@ LAYOUT_KEYWORDS = [
     ("back", "Back 9"), ("league", "League"), ("hybrid", "Hybrid"), ("championship", "Championship"),
     ("pro", "Pro"), ("object", "Object"),
 ]
-MAIN_WORDS = ["current", "permanent", "course"]
 
 
 def _layout_type_one(name: Column) -> Column:

@@ -19,7 +19,7 @@ from chainstat.sources import export, pages
 from chainstat.sources import raw as rawsrc
 from chainstat.streaming import ingest
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str], tuple[frozenset[str], Warehouse]] = {}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,13 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The shared warehouse of this session and table folder (its heavy layers are written once)."""
+    """The shared warehouse of this session and table folder.
+
+    Its heavy layers are written once for each state of the raw table: files that arrive or go start a new one.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    wh = _WAREHOUSES.get(key)
-    if wh is None:
-        wh = Warehouse(spark, read_table(spark, tables_dir, "card_loads"),
-                       overrides=read_table(spark, tables_dir, "hole_overrides"))
-        _WAREHOUSES[key] = wh
+    raw, overrides = read_table(spark, tables_dir, "card_loads"), read_table(spark, tables_dir, "hole_overrides")
+    files = frozenset(raw.inputFiles()) | frozenset(overrides.inputFiles())
+    known, wh = _WAREHOUSES.get(key, (None, None))
+    if known != files:
+        wh = Warehouse(spark, raw, overrides=overrides)
+        _WAREHOUSES[key] = files, wh
     return wh
 
 
@@ -222,24 +226,9 @@ def course_records(spark, tables_dir, top: int = 100):
     return insights.course_records(_fin(spark, tables_dir), read_table(spark, tables_dir, "layout_attributes"), top)
 
 
-MAX_RATING_BANDS = 100
-
-
-def rating_bands(spark, tables_dir):
-    """The rating divisions as (division, min, max) tuples: a small parameter table read to the driver.
-
-    It becomes one column expression per division, so its size is checked.
-    """
-    rows = (read_table(spark, tables_dir, "rating_bands").orderBy("division")
-            .limit(MAX_RATING_BANDS + 1).collect())
-    if len(rows) > MAX_RATING_BANDS:
-        raise ValueError(f"rating_bands holds more than {MAX_RATING_BANDS} divisions; it is a parameter table")
-    return [(r["division"], r["min_rating"], r["max_rating"]) for r in rows]
-
-
 def player_stats(spark, tables_dir):
     """Career statistics per competitor, with shares of rounds per rating division."""
-    return insights.player_stats(_fin(spark, tables_dir), rating_bands(spark, tables_dir))
+    return insights.player_stats(_fin(spark, tables_dir), read_table(spark, tables_dir, "rating_bands"))
 
 
 def player_stats_summary(spark, tables_dir, competitors=None):
@@ -349,9 +338,11 @@ def ingest_new_snapshots(spark, tables_dir, root: str | None = None):
     return ingest.read_loaded(spark, f"{root}/raw")
 
 
-def validate_raw_documents(spark, tables_dir):
-    """The first problem, if any, that keeps each raw row from being a scorecard."""
-    return rawsrc.validate_raw_documents(read_table(spark, tables_dir, "card_loads"))
+def validate_raw_documents(spark, tables_dir, root: str | None = None):
+    """The first problem, if any, that keeps each raw row from being a scorecard; such rows are quarantined under ``root``."""
+    raw = read_table(spark, tables_dir, "card_loads")
+    rawsrc.quarantine(raw, f"{root or scratch_path(spark, 'validate')}/quarantine")
+    return rawsrc.validate_raw_documents(raw)
 
 
 def load_report(spark, tables_dir):

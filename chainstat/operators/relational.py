@@ -13,21 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrived as fewer splits than the cluster has cores.
-
-    Parsing large JSON documents is CPU work per row; a table stored as one
-    or two big files would otherwise be parsed by one or two tasks. A scan that
-    already has enough splits (any large table) is returned unchanged, so no
-    shuffle is added where the input is big.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row per key in the given total order."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -1,9 +1,9 @@
--- Ratings of unrated singles rounds from a per-layout least-squares line of rating on score.
-WITH f AS (SELECT * FROM ({{finished_rounds}}) x WHERE round_format = 'Singles' AND round_score IS NOT NULL),
-fit AS (
-    SELECT layout_key, regr_intercept(round_rating, round_score) AS a, regr_slope(round_rating, round_score) AS b
-    FROM f WHERE round_rating IS NOT NULL
-    GROUP BY layout_key HAVING count(*) >= 10 AND count(DISTINCT round_score) >= 2
-)
-SELECT entry_id, layout_key, round_score, a + b * round_score AS predicted
-FROM f JOIN fit USING (layout_key) WHERE round_rating IS NULL
+-- Ratings of unrated singles rounds: the layout's mean plus the competitor's usual distance from it, both drawn toward the general level.
+WITH f AS (SELECT * FROM ({{finished_rounds}}) x WHERE round_format = 'Singles'),
+g AS (SELECT avg(round_rating) AS general FROM f),
+l AS (SELECT layout_key, (sum(round_rating) + 5 * any_value(general)) / (count(*) + 5) AS level
+      FROM f, g WHERE round_rating IS NOT NULL GROUP BY layout_key),
+c AS (SELECT competitor_id, sum(round_rating - level) / (count(*) + 5) AS above
+      FROM f JOIN l USING (layout_key) WHERE round_rating IS NOT NULL GROUP BY competitor_id)
+SELECT entry_id, layout_key, round_score, coalesce(level, general) + coalesce(above, 0) AS predicted
+FROM f CROSS JOIN g LEFT JOIN l USING (layout_key) LEFT JOIN c USING (competitor_id) WHERE round_rating IS NULL

@@ -163,7 +163,7 @@ def round_base(cards: DataFrame) -> DataFrame:
                  F.coalesce(F.transform(e["users"], lambda p: p["objectId"]), F.array().cast("array<string>"))),
         lambda x: x.isNotNull())))
     rows = rows.where((F.size(e["holeScores"]) > 0) & (F.size(ids) > 0)).withColumn("member_ids", ids)
-    n_played = F.size(F.filter(e["holeScores"], lambda hs: hs["strokes"] > 0))
+    n_played = F.size(F.filter(e["holeScores"], lambda hs, i: (hs["strokes"] > 0) & F.get(F.col("holes"), i).isNotNull()))
     starting_hole = F.col("starting_hole_index") + 1
 
     def hole_row(hs: Column, i: Column) -> Column:

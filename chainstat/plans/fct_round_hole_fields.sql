@@ -1,5 +1,5 @@
 -- Played holes of every round with score, result name and play order (all columns but the version hash).
-WITH p AS ({{played_hole_rows}})
+WITH p AS (SELECT * REPLACE (count(*) OVER (PARTITION BY entry_id) AS holes_played) FROM ({{played_hole_rows}}) x)
 SELECT entry_id, hole_number::INTEGER AS hole_number, strokes, par, strokes - par AS hole_score,
        CASE WHEN strokes - par = 0 THEN 'E' WHEN strokes - par > 0 THEN '+' || (strokes - par)::VARCHAR
             WHEN strokes - par < 0 THEN (strokes - par)::VARCHAR END AS hole_score_display,

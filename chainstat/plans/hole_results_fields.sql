@@ -19,7 +19,7 @@ SELECT r.scorecard_id, r.start_date AS scorecard_date, r.entry_id AS round_sk, r
        CASE WHEN p.strokes = 1 THEN 'Ace'
             ELSE ['Condor', 'Albatross', 'Eagle', 'Birdie', 'Par', 'Bogey', 'Double Bogey', 'Triple Bogey',
                   'Quadruple Bogey+'][CASE WHEN p.strokes - p.par BETWEEN -4 AND 4 THEN p.strokes - p.par + 5 END] END AS hole_result,
-       try_cast(json_extract_string(p.hole, '$.distance') AS DOUBLE) AS hole_distance,
+       round(round(try_cast(json_extract_string(p.hole, '$.distance') AS DOUBLE)) * 3.28084) AS hole_distance,
        ts.has_throwing_stats, ts.fairway_hits, ts.fairway_attempts, ts.gir_c2, ts.gir_c1, ts.parked,
        ts.c1_putts_made, ts.c1_putts_attempted, ts.c1x_putts_made, ts.c1x_putts_attempted, ts.c2_putts_made,
        ts.c2_putts_attempted, ts.distance_made_from, ts.zone_made_from

@@ -116,34 +116,43 @@ def course_records(fin: DataFrame, attributes: DataFrame | None = None, top: int
         "is_retired")
 
 
-def player_stats(fin: DataFrame, bands: Sequence[tuple[str, int | None, int | None]] = ()) -> DataFrame:
-    """Career statistics per competitor; ``bands`` are (division, min, max) rating divisions."""
+def _division_shares(fin: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per competitor, the percentage of rated rounds in each rating division.
+
+    Rounds are first counted by whole rating, so what is matched with the divisions is a few hundred
+    counts for each competitor, whatever their rounds and however many divisions there are.
+    """
+    counts = (fin.where(F.col("round_rating").isNotNull()).groupBy("competitor_id", F.round("round_rating").alias("rating"))
+              .agg(F.count("*").alias("n")).groupBy("competitor_id").agg(F.collect_list(F.struct("rating", "n")).alias("counts")))
+    every = bands.agg(F.array_sort(F.collect_list(F.struct("division", "min_rating", "max_rating")))).scalar()
+    total = lambda found: F.aggregate(found, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
+
+    def share(band: Column, counts: Column) -> Column:
+        inside = F.filter(counts, lambda c: (c["rating"] >= F.coalesce(band["min_rating"], c["rating"]))
+                          & (c["rating"] <= F.coalesce(band["max_rating"], c["rating"])))
+        return F.struct(band["division"].alias("k"), percent(total(inside), total(counts)).alias("v"))
+
+    return counts.withColumn("bands", every).select("competitor_id", F.map_from_entries(
+        F.transform("bands", lambda band: share(band, F.col("counts")))).alias("division_pct"))
+
+
+def player_stats(fin: DataFrame, bands: DataFrame) -> DataFrame:
+    """Career statistics per competitor; ``bands`` holds the rating divisions (division, min_rating, max_rating)."""
     holes = _holes(fin).groupBy("competitor_id").agg(
         F.count("*").alias("holes"), F.sum("strokes").cast("bigint").alias("strokes"))
     rating = F.col("round_rating")
-    rounded = F.round(rating)
-    band_pcts = []
-    for division, lo, hi in bands:
-        cond = rating.isNotNull()
-        if lo is not None:
-            cond = cond & (rounded >= lo)
-        if hi is not None:
-            cond = cond & (rounded <= hi)
-        band_pcts.append(F.struct(F.lit(division).alias("k"),
-                                  percent(F.count_if(cond), F.count(rating)).alias("v")))
-    division_pct = (F.map_from_entries(F.array(*band_pcts)) if band_pcts
-                    else F.create_map().cast("map<string,double>"))
     per = fin.groupBy("competitor_id").agg(
         F.count("*").alias("rounds"), F.count_distinct("course_key").alias("courses"),
         F.avg("round_score").alias("mean_score"), F.avg(rating).alias("mean_rating"),
         F.median(rating).alias("median_rating"), F.max(rating).alias("best_rating"),
-        F.min(rating).alias("worst_rating"), F.stddev_samp(rating).alias("rating_stddev"),
-        division_pct.alias("division_pct"))
-    return per.join(holes, "competitor_id", "left").select(
+        F.min(rating).alias("worst_rating"), F.stddev_samp(rating).alias("rating_stddev"))
+    every = bands.agg(F.array_sort(F.collect_list("division"))).scalar()
+    unrated = F.map_from_entries(F.transform("divisions", lambda d: F.struct(d.alias("k"), F.lit(0.0).alias("v"))))
+    return per.join(holes, "competitor_id", "left").join(_division_shares(fin, bands), "competitor_id", "left").withColumn("divisions", every).select(
         "competitor_id", "rounds", F.coalesce("holes", F.lit(0)).cast("bigint").alias("holes"),
         F.coalesce("strokes", F.lit(0)).cast("bigint").alias("strokes"), F.col("courses").cast("bigint"),
         "mean_score", "mean_rating", "median_rating", "best_rating", "worst_rating", "rating_stddev",
-        "division_pct")
+        F.coalesce("division_pct", unrated).alias("division_pct"))
 
 
 STAT_METRICS = ["rounds", "holes", "strokes", "courses", "mean_score", "mean_rating", "median_rating",
@@ -411,25 +420,26 @@ def golden_birdie_stats(fin: DataFrame, n: int = 10) -> DataFrame:
         "fewest_rounds_needed")
 
 
-def rating_fit(fin: DataFrame, min_rated: int = 10) -> DataFrame:
-    """Least-squares line rating = a + b x score per layout, from singles rounds with a score."""
-    rated = fin.where((F.col("round_format") == "Singles") & F.col("round_score").isNotNull()
-                      & F.col("round_rating").isNotNull())
-    x, y = F.col("round_score").cast("double"), F.col("round_rating")
-    fit = rated.groupBy("layout_key").agg(
-        F.count("*").alias("n"), F.count_distinct("round_score").alias("distinct_scores"),
-        F.avg(x).alias("mx"), F.avg(y).alias("my"), F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"))
-    fit = fit.where((F.col("n") >= min_rated) & (F.col("distinct_scores") >= 2))
-    slope = F.col("cxy") / F.col("vx")
-    return fit.select("layout_key", (F.col("my") - slope * F.col("mx")).alias("intercept"), slope.alias("slope"),
-                      F.col("my").alias("mean_rating"), "n")
-
-
-def estimate_missing_ratings(fin: DataFrame, fit: DataFrame | None = None) -> DataFrame:
-    """Predicted rating for unrated singles rounds on layouts with a fitted line."""
-    fit = fit if fit is not None else rating_fit(fin)
-    unrated = fin.where((F.col("round_format") == "Singles") & F.col("round_score").isNotNull()
-                        & F.col("round_rating").isNull())
-    return unrated.join(fit, "layout_key").select(
-        "entry_id", "layout_key", "round_score",
-        (F.col("intercept") + F.col("slope") * F.col("round_score")).alias("predicted"))
+PRIOR_ROUNDS = 5  # so many rounds at the general level are added to each layout and competitor
+
+
+def estimate_missing_ratings(fin: DataFrame) -> DataFrame:
+    """A rating for every unrated singles round, learned from the rated ones.
+
+    It is the layout's mean rating plus how far the competitor's ratings lie from the means of their
+    layouts. Both are drawn toward the general level where rounds are few; a layout or competitor
+    without rated rounds takes it as it is. The score isn't used: partial rounds are scored against
+    the whole card's par.
+    """
+    singles = fin.where(F.col("round_format") == "Singles")
+    rated = singles.where(F.col("round_rating").isNotNull()).select("layout_key", "competitor_id", "round_rating")
+    general = rated.agg(F.avg("round_rating")).scalar()
+    layouts = (rated.groupBy("layout_key").agg(F.sum("round_rating").alias("total"), F.count("*").alias("n")).withColumn("general", general)
+               .select("layout_key", ((F.col("total") + PRIOR_ROUNDS * F.col("general")) / (F.col("n") + PRIOR_ROUNDS)).alias("level")))
+    players = rated.join(layouts, "layout_key").groupBy("competitor_id").agg(
+        (F.sum(F.col("round_rating") - F.col("level")) / (F.count("*") + PRIOR_ROUNDS)).alias("above"))
+    unrated = singles.where(F.col("round_rating").isNull()).select("entry_id", "layout_key", "round_score", "competitor_id")
+    return (unrated.join(layouts, "layout_key", "left").join(players, "competitor_id", "left").withColumn("general", general)
+            .select("entry_id", "layout_key", "round_score", (F.coalesce("level", "general") + F.coalesce("above", F.lit(0.0))).alias("predicted")))
+
+

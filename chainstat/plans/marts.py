@@ -43,7 +43,7 @@ def hole_results(wh: Warehouse) -> DataFrame:
         F.col("competitor_id").alias("competitor_sk"), "competitor_name",
         F.col("hole_version").alias("hole_sk"), "hole_number", F.col("par").alias("hole_par"),
         F.col("strokes").alias("hole_strokes"), "hole_score", "hole_score_display", "hole_result",
-        "hole_distance", F.col("stats.has_throwing_stats").alias("has_throwing_stats"),
+        F.round(F.round("hole_distance") * F.lit(3.28084)).alias("hole_distance"), F.col("stats.has_throwing_stats").alias("has_throwing_stats"),
         *[F.col(f"stats.{s}").alias(s) for s in STAT_NAMES],
         F.col("stats.distance_made_from").alias("distance_made_from"),
         F.col("stats.zone_made_from").alias("zone_made_from"))
@@ -120,16 +120,15 @@ def search_base(wh: Warehouse, competitors: Sequence[str] = (), courses: Sequenc
     """Finished rounds filtered by optional lists and a months window, newest first, top ``limit``.
 
     An empty list means no filter; filters combine with AND. The months window
-    keeps rounds on or after ``as_of`` minus ``months`` calendar months.
+    keeps rounds on or after ``as_of`` minus ``months`` calendar months; without
+    ``as_of`` (no finished rounds, so no latest date) there is no window.
     """
     df = wh.finished
     for col, values in (("competitor_id", competitors), ("course_key", courses),
                         ("layout_key", layouts), ("round_format", formats)):
         if values:
             df = df.where(F.col(col).isin(list(values)))
-    if months is not None:
-        if as_of is None:
-            raise ValueError("a months window needs an explicit as_of date")
+    if months is not None and as_of is not None:
         since = F.add_months(_as_timestamp(as_of).cast("date"), -int(months)).cast("timestamp_ntz")
         df = df.where(F.col("start_date") >= since)
     order = [F.col("start_date").desc_nulls_last(), F.col("round_rating").desc_nulls_last(),

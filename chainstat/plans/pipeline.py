@@ -63,6 +63,17 @@ def build_warehouse(wh: Warehouse, root: str, parallel_writes: int = 4) -> DataF
     return out
 
 
+class WrittenWarehouse:
+    """The tables that ``build_warehouse`` wrote under a folder, by name."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        place = {"cards": "staging/scorecards", "throws": "staging/throws"}.get(name, f"dw/{name}")
+        return self._spark.read.parquet(f"{self._root}/{place}")
+
+
 def incremental_upsert(target: DataFrame, source: DataFrame, keys: list[str], ts: str) -> DataFrame:
     """Merge source rows newer than the target's high-water mark into the target, by key.
 
@@ -111,7 +122,7 @@ def weekly_refresh(spark: SparkSession, card_loads: DataFrame, roster: DataFrame
     raw = spark.read.parquet(f"{root}/raw")
     wh = Warehouse(spark, raw, overrides, root=f"{root}/work")
     built = build_warehouse(wh, f"{root}/warehouse")
-    report = quality.quality_report(wh)
+    report = quality.quality_report(WrittenWarehouse(spark, f"{root}/warehouse"))
     steps = [
         landed.select(F.lit("land").alias("step"), F.col("user_name").alias("item"), F.col("documents").alias("rows")),
         loaded.select(F.lit("load").alias("step"), F.col("file_name").alias("item"), F.col("loaded").alias("rows")),

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from chainstat.functions import distance_meters
 
 
+def _active(status: str) -> Column:
+    """Active first; inactive and unknown are alike."""
+    return F.coalesce(F.col(status) == "active", F.lit(False)).desc()
+
+
 def _seen(holes: DataFrame, version: str, attrs: list[str]) -> DataFrame:
     return (holes.groupBy(version, *attrs)
             .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
@@ -43,7 +48,7 @@ def canonical_tee_ids(holes: DataFrame) -> DataFrame:
     """Each tee version takes the position id of the most preferred version at the same spot."""
     v = _seen(holes, "tee_version", ["course_id", "tee_position_id", "tee_status", "tee_type",
                                      "tee_latitude", "tee_longitude"])
-    pref = [F.col("tee_position_id").isNotNull().desc(), (F.col("tee_status") == "active").desc_nulls_last(),
+    pref = [F.col("tee_position_id").isNotNull().desc(), _active("tee_status"),
             F.col("tee_type").isNotNull().desc(), F.col("first_seen").asc_nulls_last(),
             F.col("last_seen").desc_nulls_last(), F.col("cards").desc()]
     return _canonical_spot(v, "tee_version", "tee_position_id", "tee_latitude", "tee_longitude", pref,
@@ -56,7 +61,7 @@ def canonical_target_ids(holes: DataFrame) -> DataFrame:
                                         "basket_type", "basket_manufacturer", "target_latitude",
                                         "target_longitude"])
     pref = [F.col("target_position_id").isNotNull().desc(),
-            (F.col("target_status") == "active").desc_nulls_last(),
+            _active("target_status"),
             F.col("target_type").isNotNull().desc(), F.col("basket_type").isNotNull().desc(),
             F.col("basket_manufacturer").isNotNull().desc(), F.col("first_seen").asc_nulls_last(),
             F.col("last_seen").desc_nulls_last(), F.col("cards").desc()]
@@ -76,10 +81,12 @@ def hole_versions(holes: DataFrame) -> DataFrame:
          .agg(*[F.first(c, ignorenulls=False).alias(c) for c in HOLE_ATTRS],
               F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
               F.count_distinct("scorecard_id").alias("cards")))
-    w = Window.partitionBy("course_id").orderBy(
+    # Holes of custom courses have no course to match on: each is ranked alone, not all of them in one task.
+    alone = F.when(F.col("course_id").isNull(), F.col("hole_version"))
+    w = Window.partitionBy("course_id", alone).orderBy(
         F.col("hole_id").isNotNull().desc(), F.col("first_seen").asc_nulls_last(),
-        F.col("last_seen").desc_nulls_last(), (F.col("tee_status") == "active").desc_nulls_last(),
-        (F.col("target_status") == "active").desc_nulls_last(), F.col("cards").desc(), F.col("hole_version"))
+        F.col("last_seen").desc_nulls_last(), _active("tee_status"),
+        _active("target_status"), F.col("cards").desc(), F.col("hole_version"))
     return v.withColumn("pref", F.row_number().over(w))
 
 

@@ -58,17 +58,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/chainstat/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read local paths."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system (works for any scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "local_path", "path_exists"]
+__all__ = ["build_session", "checkpoint_root", "scratch_path"]

@@ -8,17 +8,14 @@ that run inside the JVM: no Python parser and no UDF in the hot path.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainstat.operators import keep_one
 
-# Named HTML entities decoded in extracted text, with their characters.
-ENTITIES = [("&nbsp;", " "), ("&ndash;", "–"), ("&mdash;", "—"), ("&copy;", "©"),
-            ("&reg;", "®"), ("&hellip;", "…"), ("&lsquo;", "‘"), ("&rsquo;", "’"),
-            ("&ldquo;", "“"), ("&rdquo;", "”"), ("&laquo;", "«"), ("&raquo;", "»"),
-            ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
-
 TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 HEAD_CELL = r"(?is)<th\b[^>]*>(.*?)</th>"
@@ -30,7 +27,9 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-NUMERIC_REF = r"(&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});)"
+REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# Characters by entity name, as HTML defines them; a no-break space reads as a plain one.
+ENTITY_NAMES = json.dumps({name: char for name, char in html5.items() if name.endswith(";")} | {"nbsp;": " "})
 
 
 def _numeric_char(ref: Column) -> Column:
@@ -46,14 +45,17 @@ def _numeric_char(ref: Column) -> Column:
 
 
 def decode_entities(c) -> Column:
-    """Decode numeric character references, then the named entities of ``ENTITIES`` ('&amp;' last)."""
+    """Decode numeric and named character references, each once: what decoding yields is not decoded again."""
     s = _col(c)
-    refs = F.array_distinct(F.regexp_extract_all(s, F.lit(NUMERIC_REF), 1))
-    s = F.when(F.size(refs) > 0, F.aggregate(
-        refs, s, lambda acc, ref: F.replace(acc, ref, F.coalesce(_numeric_char(ref), ref)))).otherwise(s)
-    for entity, char in ENTITIES:
-        s = F.replace(s, F.lit(entity), F.lit(char))
-    return s
+    names = F.from_json(F.lit(ENTITY_NAMES), "map<string,string>")
+
+    def char(ref: Column) -> Column:
+        return F.coalesce(F.when(ref.startswith("&#"), _numeric_char(ref)).otherwise(F.get(F.map_values(F.map_filter(
+            names, lambda k, _: F.concat(F.lit("&"), k) == ref)), F.lit(0))), ref)
+
+    parts = F.zip_with(F.split(s, REFERENCE, -1), F.regexp_extract_all(s, F.lit(REFERENCE), 0),
+                       lambda part, ref: F.when(ref.isNull(), part).otherwise(F.concat(part, char(ref))))
+    return F.when(s.contains("&"), F.array_join(parts, "")).otherwise(s)
 
 
 def strip_tags(c) -> Column:
@@ -62,7 +64,7 @@ def strip_tags(c) -> Column:
 
 def text(c) -> Column:
     """Visible text of a markup fragment: tags removed, entities decoded, trimmed."""
-    return F.trim(decode_entities(strip_tags(c)))
+    return F.regexp_replace(decode_entities(strip_tags(c)), r"^[\s\h]+|[\s\h]+$", "")
 
 
 def first_match(c, pattern: str, group: int = 1) -> Column:
@@ -154,8 +156,10 @@ def _to_int(c: Column) -> Column:
     return (F.regexp_replace(c, r"[\s,]", "")).try_cast("int")
 
 
-def _cell(cells: Column, *names: str) -> Column:
-    return F.coalesce(*[cells[n] for n in names])
+def _cell(*names: str) -> Column:
+    """The cell under the first header of each name, whatever its case; headers may repeat."""
+    headers = F.transform("headers", lambda h: F.lower(h))
+    return F.coalesce(*[F.get("cells_text", F.array_position(headers, n).cast("int") - 1) for n in names])
 
 
 # Subpages holding event results, in the order they are tried.
@@ -184,13 +188,12 @@ def event_results(pages: DataFrame) -> DataFrame:
     chosen = rows.join(first, "event_id").where(
         (F.col("priority") == F.col("_first.priority")) & (F.col("table_index") == F.col("_first.table_index")))
     cells = F.map_from_arrays("headers", "cells_text")
-    low = F.map_from_arrays(F.transform("headers", lambda h: F.lower(h)), "cells_text")
     return chosen.select(
         "event_id", "page_id", "url", F.col("table_index").cast("int"), F.col("row_index").cast("int"),
         cells.alias("cells"),
-        _to_int(_cell(low, "place")).alias("place"), _to_int(_cell(low, "score")).alias("score"),
-        _to_int(_cell(low, "rating")).alias("rating"), _to_int(_cell(low, "total")).alias("total"),
-        _to_int(_cell(low, "final")).alias("final"))
+        _to_int(_cell("place")).alias("place"), _to_int(_cell("score")).alias("score"),
+        _to_int(_cell("rating")).alias("rating"), _to_int(_cell("total")).alias("total"),
+        _to_int(_cell("final")).alias("final"))
 
 
 # Date forms tried in order on event pages: M/D/YYYY, YYYY-MM-DD, 'Month D, YYYY'.
@@ -238,7 +241,7 @@ def event_details(pages: DataFrame) -> DataFrame:
 def player_ratings(pages: DataFrame) -> DataFrame:
     """Name and current rating from each player page (rating 0 when none is found)."""
     p = with_path(pages).where(F.col("path").rlike(r"^/player/[^/]+/?$"))
-    h1 = F.filter(F.regexp_extract_all("html", F.lit(r"(?is)<h1\b[^>]*>(.*?)</h1>"), 1), lambda h: h.contains("#"))
+    h1 = F.filter(F.transform(F.regexp_extract_all("html", F.lit(r"(?is)<h1\b[^>]*>(.*?)</h1>"), 1), text), lambda h: h.contains("#"))
     plain = text(F.col("html"))
     rating = F.coalesce(
         (first_match(plain, r"(?i)Current Rating:\s*(\d+)")).try_cast("int"),
@@ -246,7 +249,7 @@ def player_ratings(pages: DataFrame) -> DataFrame:
         (first_match(plain, r"(?i)\b(\d{3,4})\s?rating")).try_cast("int"),
         F.lit(0))
     return p.select("page_id", F.regexp_extract("path", r"^/player/([^/]+)", 1).alias("member_no"),
-                    F.nullif(text(F.substring_index(F.get(h1, 0), "#", 1)), F.lit("")).alias("name"),
+                    F.nullif(F.rtrim(F.substring_index(F.get(h1, 0), "#", 1)), F.lit("")).alias("name"),
                     rating.alias("rating"))
 
 
@@ -278,16 +281,15 @@ def live_round_scores(pages: DataFrame) -> DataFrame:
     t = page_tables(p).where(_mentions(F.col("header_text"), ["place", "player", "pdga", "score", "rating"]))
     t = keep_one(t, ["page_id"], [F.col("table_index")])
     r = table_rows(t).where(F.size("cells_text") == F.size("headers"))
-    low = F.map_from_arrays(F.transform("headers", lambda h: F.lower(h)), "cells_text")
-    pdga = F.coalesce(low["pdga"], low["pdga#"], low["pdga #"])
+    pdga = _cell("pdga", "pdga#", "pdga #")
     return r.select(
         "page_id", F.regexp_extract("path", r"^/live/event/([^/]+)/", 1).alias("event_id"),
         F.regexp_extract("path", r"^/live/event/[^/]+/([^/]+)/", 1).alias("division"), "round",
-        F.col("row_index").cast("int"), _to_int(low["place"]).alias("place"),
-        F.coalesce(low["player"], low["name"]).alias("player"),
+        F.col("row_index").cast("int"), _to_int(_cell("place")).alias("place"),
+        _cell("player", "name").alias("player"),
         F.nullif(F.regexp_replace(pdga, r"\D", ""), F.lit("")).alias("member_no"),
-        _to_int(low["rating"]).alias("rating"), _to_int(low["score"]).alias("score"),
-        _to_int(low["total"]).alias("total"))
+        _to_int(_cell("rating")).alias("rating"), _to_int(_cell("score")).alias("score"),
+        _to_int(_cell("total")).alias("total"))
 
 
 # Divisions whose round-one scores are tracked per event.
@@ -324,9 +326,10 @@ def course_index(pages: DataFrame) -> DataFrame:
     elements = F.transform(F.regexp_extract_all("html", F.lit(ELEMENT), 2), lambda e: text(e))
     names = F.transform(F.filter(elements, lambda e: e.rlike(r"^Course:\s*\S")),
                         lambda e: F.trim(F.regexp_replace(e, r"^Course:", "")))
-    dates = _dates(F.col("html"))
+    any_form = "(" + "|".join(pattern.strip("()") for pattern, _ in DATE_PATTERNS) + ")"
+    dates = F.filter(F.transform(F.regexp_extract_all("html", F.lit(any_form), 1), _parse_date), lambda d: d.isNotNull())
     m = p.select(F.regexp_extract("path", r"^/tour/event/([^/]+)", 1).alias("event_id"),
-                 _parse_date(F.get(dates, 0)).alias("event_date"), F.explode(names).alias("course_name"))
+                 F.get(dates, 0).alias("event_date"), F.explode(names).alias("course_name"))
     return m.groupBy("course_name").agg(
         F.array_sort(F.collect_set("event_id")).alias("events"), F.min("event_date").alias("first_seen"),
         F.max("event_date").alias("last_seen"))

@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainstat.sources.raw import is_json
+
 RAW_SCHEMA = "raw_data string, user_name string, file_name string, loaded_at timestamp_ntz"
 RAW_COLUMNS = ["raw_data", "user_name", "file_name", "loaded_at"]
 
@@ -20,7 +22,7 @@ RAW_COLUMNS = ["raw_data", "user_name", "file_name", "loaded_at"]
 def _write_batch(raw_path: str, reject_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two writes; it is kept for both (recomputed from its files if an executor is lost).
-        tagged = batch.select(*RAW_COLUMNS, F.try_parse_json("raw_data").isNotNull().alias("_ok")).persist(
+        tagged = batch.select(*RAW_COLUMNS, is_json().alias("_ok")).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             tagged.where("_ok").drop("_ok").write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")

@@ -202,25 +202,72 @@ def test_hole_streaks_match_direct_runs(spark):
                 assert r[col] == want[col], (scope, k, col)
 
 
-def test_rating_line_beats_the_layout_mean_on_held_out_rounds(spark):
-    """Averaged over five held-out fifths of the rated rounds: a single fifth can go either way, since
-    the score explains little of the rating in these tables."""
-    from chainstat.plans.insights import estimate_missing_ratings, rating_fit
+def test_estimated_ratings_beat_the_layout_mean_on_every_held_out_fifth(spark):
+    from chainstat.plans.insights import estimate_missing_ratings
 
-    fin = jobs.warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).finished
-    line_total = mean_total = 0.0
+    fin = jobs.warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).finished.where("round_format = 'Singles'").select(
+        "entry_id", "layout_key", "competitor_id", "round_format", "round_score", "round_rating").cache()
     for fold in range(5):
-        held = (F.abs(F.xxhash64("entry_id")) % 5) == fold
-        fit = rating_fit(fin.where(~held | F.col("round_rating").isNull()))
-        # held-out rated rounds, with their ratings hidden, predicted from the fit on the other rounds
-        test = fin.where(held & F.col("round_rating").isNotNull())
-        hidden = test.withColumn("round_rating", F.lit(None).cast("double"))
-        predicted = (estimate_missing_ratings(hidden, fit).join(test.select("entry_id", "round_rating"), "entry_id")
-                     .join(fit.select("layout_key", "mean_rating"), "layout_key"))
-        errors = predicted.agg(F.avg(F.abs(F.col("predicted") - F.col("round_rating"))).alias("line"),
-                               F.avg(F.abs(F.col("mean_rating") - F.col("round_rating"))).alias("mean"),
-                               F.count("*").alias("n")).first()
-        assert errors.n > 0
-        line_total += errors.line
-        mean_total += errors.mean
-    assert line_total <= mean_total
+        held = ((F.abs(F.xxhash64("entry_id")) % 5) == fold) & F.col("round_rating").isNotNull()
+        hidden = fin.withColumn("round_rating", F.when(~held, F.col("round_rating")))
+        general = hidden.agg(F.avg("round_rating")).first()[0]
+        mean = hidden.groupBy("layout_key").agg(F.avg("round_rating").alias("mean"))
+        errors = (fin.where(held).select("entry_id", "layout_key", "round_rating").join(estimate_missing_ratings(hidden).select("entry_id", "predicted"), "entry_id")
+                  .join(mean, "layout_key", "left").agg(F.avg(F.abs(F.col("predicted") - F.col("round_rating"))).alias("own"), F.count("*").alias("n"),
+                                                        F.avg(F.abs(F.coalesce("mean", F.lit(general)) - F.col("round_rating"))).alias("mean")).first())
+        assert errors.n >= 500 and errors.own <= errors.mean
+    fin.unpersist()
+
+
+def test_any_number_of_rating_divisions(spark):
+    from chainstat.plans.insights import player_stats
+
+    fin = jobs.warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).finished
+    bands = spark.createDataFrame([(f"d{i}", 10 * i, 10 * i + 9 if i < 150 else None) for i in range(151)], "division string, min_rating int, max_rating int")
+    for r in player_stats(fin, bands).collect():
+        assert len(r.division_pct) == 151
+        assert r.mean_rating is None or sum(r.division_pct.values()) > 99
+
+
+def test_rows_that_arrive_later_start_a_new_warehouse(spark, tmp_dir):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    spark.read.parquet(f"{source}/hole_overrides.parquet").write.parquet(f"{tmp_dir}/hole_overrides.parquet")
+    raw = spark.read.parquet(f"{source}/card_loads.parquet")
+    raw.limit(20).write.parquet(f"{tmp_dir}/card_loads.parquet")
+    before = jobs.dedupe_scorecards(spark, tmp_dir).count()
+    assert jobs.warehouse(spark, tmp_dir) is jobs.warehouse(spark, tmp_dir)
+    raw.write.mode("append").parquet(f"{tmp_dir}/card_loads.parquet")
+    assert jobs.dedupe_scorecards(spark, tmp_dir).count() > before
+
+
+def test_quarantine_and_loads_hold_what_was_turned_away(spark, tmp_dir):
+    from chainstat.sources import raw as rawsrc
+
+    # Made-up raw rows: only the first is a scorecard that can be loaded.
+    texts = ['{"objectId": "a", "version": 1, "startDate": {"iso": "2024-06-01T14:00:00.000Z"}}', '{"objectId": "a"} xyz', "1, 2", "[1]", "", "null",
+             '{"objectId": "b", "version": 1, "startDate": {"iso": "12:30"}}']
+    rows = spark.createDataFrame([(t, "u", "u/data_1.parquet") for t in texts], "raw_data string, user_name string, file_name string").withColumn(
+        "loaded_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    got = {r.raw_data: r.status for r in rawsrc._validated(rows).collect()}
+    assert [got[t] for t in texts] == ["ok", "invalid_json", "invalid_json", "not_object", "invalid_json", "not_object", "bad_date"]
+    rawsrc.quarantine(rows, f"{tmp_dir}/quarantine")
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 6
+    for run in (1, 2):
+        report = rawsrc.load_snapshots(rows, f"{tmp_dir}/raw", f"{tmp_dir}/rejects").first()
+        assert (report.loaded, report.rejected) == (4, 3)
+        assert (spark.read.parquet(f"{tmp_dir}/raw").count(), spark.read.parquet(f"{tmp_dir}/rejects").count()) == (4 * run, 3 * run)
+
+
+def test_snapshots_of_unusual_logins_read_back(spark, tmp_dir):
+    import datetime as dt
+
+    from chainstat.sources import raw as rawsrc
+
+    for logins in (["a b", "é/x", "007"], ["007", "12"]):
+        root = f"{tmp_dir}/{len(logins)}"
+        rows = spark.createDataFrame([("{}", u) for u in logins], "raw_data string, user_name string")
+        for day in (1, 2):
+            rawsrc.land_snapshots(rows, root, dt.datetime(2024, 1, day))
+        latest = rawsrc.read_latest_snapshots(spark, root).collect()
+        assert sorted(r.user_name for r in latest) == sorted(logins)
+        assert {r.file_name for r in latest} == {f"{u}/data_20240102_000000.parquet" for u in logins}

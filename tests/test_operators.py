@@ -55,14 +55,3 @@ def test_ordinal_numbers_each_key_from_one(spark):
     want = _brute(rows)
     assert {r.entry: r._seq for r in got.collect()} == {e: v[0] for e, v in want.items()}
 
-
-def test_spread_only_touches_scans_with_too_few_splits(spark):
-    from chainstat.operators import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(1000, numPartitions=1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert spread_out.count() == 1000

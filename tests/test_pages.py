@@ -88,3 +88,43 @@ def test_text_decodes_numeric_and_named_entities(spark):
     html = "<p>Caf&#233; &#xE9;t&#xe9; &#128512; &amp; &mdash; &#0; &#xD800;</p>"
     got = spark.createDataFrame([(html,)], "h string").select(text("h").alias("t")).first().t
     assert got == "Café été 😀 & — &#0; &#xD800;"
+
+
+# Pages made up for the test, with the values that a reader of the page sees.
+def _page(spark, url, html):
+    return spark.createDataFrame([(1, url, html)], "page_id long, url string, html string").selectExpr("*", "timestamp_ntz'2024-01-01' AS fetched_at")
+
+
+def test_page_text_is_decoded_once_and_trimmed(spark):
+    from pyspark.sql import functions as F
+
+    from chainstat.sources import pages
+
+    cases = {"<b>\n Ren&eacute; &amp; Co&nbsp;</b>": "René & Co", "&#38;lt;": "&lt;", "&amp;lt;": "&lt;", "&nosuch; &#233;&#xE9;": "&nosuch; éé", "a & b": "a & b"}
+    rows = spark.createDataFrame([(c,) for c in cases], "s string").select("s", pages.text(F.col("s")).alias("t")).collect()
+    assert {r.s: r.t for r in rows} == cases
+
+
+def test_player_names_end_at_the_visible_number_sign(spark):
+    from chainstat.sources import pages
+
+    for html, name in (("<h1>Sean O&#39;Brien #12</h1>", "Sean O'Brien"), ('<h1><a href="#top">Ann Lee</a> #7</h1>', "Ann Lee")):
+        assert pages.player_ratings(_page(spark, "https://x.org/player/12", html)).first().name == name
+
+
+def test_repeated_headers_and_line_breaks_in_scores(spark):
+    from chainstat.sources import pages
+
+    html = "<table><tr><th>Place</th><th>place</th><th>Player</th></tr><tr><td>\n 3\n</td><td>9</td><td>\n A B\n</td></tr></table>"
+    row = pages.live_round_scores(_page(spark, "https://x.org/live/event/5/MPO/scores?round=1", html)).first()
+    assert (row.place, row.player) == (3, "A B")
+    assert pages.event_results(_page(spark, "https://x.org/tour/event/5", html)).first().place == 3
+
+
+def test_course_dates_are_the_first_on_the_page(spark):
+    import datetime as dt
+
+    from chainstat.sources import pages
+
+    html = "<p>2024-05-01</p><p>Course: Elm Park</p><p>6/9/2024</p>"
+    assert pages.course_index(_page(spark, "https://x.org/tour/event/5", html)).first().first_seen == dt.date(2024, 5, 1)

@@ -50,7 +50,7 @@ def _pref(versions):
     pref = {}
     for course, keys in by_course.items():
         def status(s):
-            return 0 if s == "active" else (1 if s is not None else 2)
+            return 0 if s == "active" else 1
 
         def order(k):
             d, r = versions[k], versions[k]["row"]
@@ -143,7 +143,7 @@ def _brute_spots(rows, version, pos_id, lat, lon, attrs):
     def order(k):
         d, r = v[k], v[k]["row"]
         status = getattr(r, attrs[0])
-        return (getattr(r, pos_id) is None, 0 if status == "active" else (1 if status is not None else 2),
+        return (getattr(r, pos_id) is None, 0 if status == "active" else 1,
                 *[getattr(r, a) is None for a in attrs[1:]], d["first"] is None, d["first"] or 0,
                 d["last"] is None, -(d["last"].timestamp()) if d["last"] else 0, -len(d["cards"]), k)
     out = {}
