@@ -420,26 +420,26 @@ def golden_birdie_stats(fin: DataFrame, n: int = 10) -> DataFrame:
         "fewest_rounds_needed")
 
 
-PRIOR_ROUNDS = 5  # so many rounds at the general level are added to each layout and competitor
+PRIOR_ROUNDS = 5  # so many rounds at the general level are added to each layout
 
 
 def estimate_missing_ratings(fin: DataFrame) -> DataFrame:
     """A rating for every unrated singles round, learned from the rated ones.
 
-    It is the layout's mean rating plus how far the competitor's ratings lie from the means of their
-    layouts. Both are drawn toward the general level where rounds are few; a layout or competitor
-    without rated rounds takes it as it is. The score isn't used: partial rounds are scored against
-    the whole card's par.
+    It is the layout's mean rating, drawn toward the general one where rounds are few, less so much
+    for each stroke a hole by which the round lies above the layout's usual score. Scores count the
+    holes that were played, so partial rounds compare with whole ones.
     """
-    singles = fin.where(F.col("round_format") == "Singles")
-    rated = singles.where(F.col("round_rating").isNotNull()).select("layout_key", "competitor_id", "round_rating")
-    general = rated.agg(F.avg("round_rating")).scalar()
-    layouts = (rated.groupBy("layout_key").agg(F.sum("round_rating").alias("total"), F.count("*").alias("n")).withColumn("general", general)
-               .select("layout_key", ((F.col("total") + PRIOR_ROUNDS * F.col("general")) / (F.col("n") + PRIOR_ROUNDS)).alias("level")))
-    players = rated.join(layouts, "layout_key").groupBy("competitor_id").agg(
-        (F.sum(F.col("round_rating") - F.col("level")) / (F.count("*") + PRIOR_ROUNDS)).alias("above"))
-    unrated = singles.where(F.col("round_rating").isNull()).select("entry_id", "layout_key", "round_score", "competitor_id")
-    return (unrated.join(layouts, "layout_key", "left").join(players, "competitor_id", "left").withColumn("general", general)
-            .select("entry_id", "layout_key", "round_score", (F.coalesce("level", "general") + F.coalesce("above", F.lit(0.0))).alias("predicted")))
-
-
+    holes = F.size("played")
+    total = F.aggregate("played", F.lit(0).cast("bigint"), lambda acc, h: acc + F.coalesce(h["hole_score"].cast("bigint"), F.lit(0).cast("bigint")))
+    singles = fin.where(F.col("round_format") == "Singles").select(
+        "entry_id", "layout_key", "round_score", "round_rating", F.when(holes > 0, total / holes).alias("a_hole"))
+    rated = singles.where(F.col("round_rating").isNotNull())
+    general = rated.agg(F.struct(F.avg("round_rating").alias("rating"), F.avg("a_hole").alias("a_hole"))).scalar()
+    prior = lambda name: (F.sum(name) + PRIOR_ROUNDS * F.first(F.col("general.rating" if name == "round_rating" else "general.a_hole"))) / (F.count(name) + PRIOR_ROUNDS)
+    layouts = rated.withColumn("general", general).groupBy("layout_key").agg(prior("round_rating").alias("level"), prior("a_hole").alias("usual"))
+    slope = (rated.join(layouts, "layout_key").agg(F.regr_slope(F.col("round_rating") - F.col("level"), F.col("a_hole") - F.col("usual")))).scalar()
+    unrated = singles.where(F.col("round_rating").isNull()).join(layouts, "layout_key", "left").withColumns({"general": general, "slope": slope})
+    above = F.col("a_hole") - F.coalesce("usual", "general.a_hole")
+    return unrated.select("entry_id", "layout_key", "round_score",
+                          (F.coalesce("level", "general.rating") + F.coalesce(F.col("slope") * above, F.lit(0.0))).alias("predicted"))

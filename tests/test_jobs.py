@@ -206,7 +206,7 @@ def test_estimated_ratings_beat_the_layout_mean_on_every_held_out_fifth(spark):
     from chainstat.plans.insights import estimate_missing_ratings
 
     fin = jobs.warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).finished.where("round_format = 'Singles'").select(
-        "entry_id", "layout_key", "competitor_id", "round_format", "round_score", "round_rating").cache()
+        "entry_id", "layout_key", "round_format", "round_score", "round_rating", "played").cache()
     for fold in range(5):
         held = ((F.abs(F.xxhash64("entry_id")) % 5) == fold) & F.col("round_rating").isNotNull()
         hidden = fin.withColumn("round_rating", F.when(~held, F.col("round_rating")))

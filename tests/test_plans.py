@@ -11,7 +11,7 @@ from chainstat import jobs
 
 # Jobs that write files when called; their plans are checked through the jobs they are built from.
 WRITERS = {"land_snapshots", "load_latest_snapshots", "ingest_new_snapshots", "build_warehouse", "weekly_refresh",
-           "incremental_upsert", "export_member_records"}
+           "incremental_upsert", "export_member_records", "validate_raw_documents"}
 FORBIDDEN = {"BatchEvalPythonExec", "ArrowEvalPythonExec", "CartesianProductExec", "BroadcastNestedLoopJoinExec"}
 LIMITS = {"TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec"}
 
@@ -52,7 +52,7 @@ def _plans(df):
     yield _tree(json.loads(plan.toJSON()))
 
 
-@pytest.mark.parametrize("name", [n for n in _job_names() if n not in ("rating_bands", "latest_start", "read_table", "warehouse")])
+@pytest.mark.parametrize("name", [n for n in _job_names() if n not in ("latest_start", "read_table", "warehouse")])
 def test_plan_has_no_udf_cross_join_or_unbounded_single_window(spark, name):
     df = getattr(jobs, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     for tree in _plans(df):
