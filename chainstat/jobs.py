@@ -282,9 +282,9 @@ def bounce_backs(spark, tables_dir, by: str = "layout"):
     return insights.bounce_backs(_fin(spark, tables_dir), by)
 
 
-def hole_streaks(spark, tables_dir, scope: str = "total"):
+def hole_streaks(spark, tables_dir, scope: str = "total", as_of=None):
     """Longest and current runs of birdies, pars, bogeys and bogey-, double- and triple-free holes."""
-    return insights.hole_streaks(_fin(spark, tables_dir), scope)
+    return insights.hole_streaks(_fin(spark, tables_dir), scope, as_of)
 
 
 def golden_birdie_tracker(spark, tables_dir, n: int = 10):

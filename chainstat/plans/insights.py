@@ -9,6 +9,7 @@ aggregation, or windows where order matters.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -359,13 +360,16 @@ STREAKS = [
 ]
 
 
-def hole_streaks(fin: DataFrame, scope: str = "total") -> DataFrame:
+def hole_streaks(fin: DataFrame, scope: str = "total", as_of: dt.date | str | None = None) -> DataFrame:
     """Longest runs of birdies (or better), pars and bogeys (or worse); current and longest
     bogey-free, double-free and triple-free runs. Runs continue across rounds in
     round order, then play order (hole number breaks ties). ``scope`` is 'total'
     (per competitor), 'course' (per competitor and course) or 'hole' (per
-    competitor, layout and hole number).
+    competitor, layout and hole number). With ``as_of``, rounds that started after
+    that day don't count, so current runs are those of that day.
     """
+    if as_of is not None:
+        fin = fin.where(F.col("start_date").cast("date") <= F.lit(str(as_of)).cast("date"))
     scopes = {"total": F.lit("total"), "course": F.col("course_key"),
               "hole": F.concat_ws("#", F.col("layout_key"), F.col("hole_number").cast("string"))}
     if scope not in scopes:

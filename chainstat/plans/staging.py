@@ -18,13 +18,16 @@ JSON_OBJECT = r"^\s*\{"
 
 
 def parse_documents(raw: DataFrame) -> DataFrame:
-    """Rows of the raw table whose text is a JSON object with a non-null objectId.
+    """Rows of the raw table whose text is one JSON object, and nothing else, with a non-null objectId.
 
     Adds ``doc`` (the typed document) and ``scorecard_id``; repeats are kept.
     """
-    parsed = (raw.where(F.col("raw_data").rlike(JSON_OBJECT))
-              .withColumn("doc", F.from_json("raw_data", DOC_SCHEMA)))
-    return (parsed.where(F.col("doc.objectId").isNotNull())
+    # Read as the first of two elements, a text that goes on after its object is invalid or has another
+    # number of elements. The optimizer doesn't copy a generator's output into the filter, so each row is parsed once.
+    pair = F.from_json(F.concat(F.lit("["), F.col("raw_data"), F.lit(",null]")), f"array<struct<{DOC_SCHEMA}>>")
+    parsed = raw.where(F.col("raw_data").rlike(JSON_OBJECT)).select("*", F.explode(F.array(pair)).alias("_pair"))
+    return (parsed.where((F.size("_pair") == 2) & F.col("_pair")[0]["objectId"].isNotNull())
+            .withColumn("doc", F.col("_pair")[0]).drop("_pair")
             .withColumn("scorecard_id", F.col("doc.objectId")))
 
 

@@ -184,14 +184,17 @@ def test_hole_streaks_match_direct_runs(spark):
     fin = jobs.warehouse(spark, tables).finished
     holes = fin.select("competitor_id", "course_key", "layout_key", "start_date", "entry_id",
                        F.inline("played")).collect()
-    for scope in ("total", "course", "hole"):
+    days = sorted(h.start_date.date() for h in holes if h.start_date)
+    for scope, as_of in (("total", None), ("course", None), ("hole", None), ("total", days[len(days) // 2])):
         groups = defaultdict(list)
         for h in holes:
+            if as_of and not (h.start_date and h.start_date.date() <= as_of):
+                continue
             key = {"total": "total", "course": h.course_key, "hole": f"{h.layout_key}#{h.hole_number}"}[scope]
             order = (h.start_date is not None, h.start_date or dt.datetime.min, h.entry_id,
                      h.play_order is not None, h.play_order or 0, h.hole_number)
             groups[(h.competitor_id, key)].append((order, h.hole_score))
-        got = {(r.competitor_id, r.scope_key): r for r in jobs.hole_streaks(spark, tables, scope=scope).collect()}
+        got = {(r.competitor_id, r.scope_key): r for r in jobs.hole_streaks(spark, tables, scope=scope, as_of=as_of).collect()}
         assert set(got) == set(groups)
         for k, items in groups.items():
             want = _streaks([s for _, s in sorted(items, key=lambda x: x[0])])
@@ -241,21 +244,23 @@ def test_rows_that_arrive_later_start_a_new_warehouse(spark, tmp_dir):
 
 
 def test_quarantine_and_loads_hold_what_was_turned_away(spark, tmp_dir):
+    from chainstat.plans.staging import parse_documents
     from chainstat.sources import raw as rawsrc
 
     # Made-up raw rows: only the first is a scorecard that can be loaded.
-    texts = ['{"objectId": "a", "version": 1, "startDate": {"iso": "2024-06-01T14:00:00.000Z"}}', '{"objectId": "a"} xyz', "1, 2", "[1]", "", "null",
+    texts = ['{"objectId": "a", "version": 1, "startDate": {"iso": "2024-06-01T14:00:00.000Z"}}', '{"objectId": "a"} xyz', "1, 2", "[1]", "", "null", '{"objectId": "c"}]',
              '{"objectId": "b", "version": 1, "startDate": {"iso": "12:30"}}']
     rows = spark.createDataFrame([(t, "u", "u/data_1.parquet") for t in texts], "raw_data string, user_name string, file_name string").withColumn(
         "loaded_at", F.lit("2024-01-01").cast("timestamp_ntz"))
     got = {r.raw_data: r.status for r in rawsrc._validated(rows).collect()}
-    assert [got[t] for t in texts] == ["ok", "invalid_json", "invalid_json", "not_object", "invalid_json", "not_object", "bad_date"]
+    assert [got[t] for t in texts] == ["ok", "invalid_json", "invalid_json", "not_object", "invalid_json", "not_object", "invalid_json", "bad_date"]
+    assert [r.scorecard_id for r in parse_documents(rows).orderBy("scorecard_id").collect()] == ["a", "b"]
     rawsrc.quarantine(rows, f"{tmp_dir}/quarantine")
-    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 6
+    assert spark.read.parquet(f"{tmp_dir}/quarantine").count() == 7
     for run in (1, 2):
         report = rawsrc.load_snapshots(rows, f"{tmp_dir}/raw", f"{tmp_dir}/rejects").first()
-        assert (report.loaded, report.rejected) == (4, 3)
-        assert (spark.read.parquet(f"{tmp_dir}/raw").count(), spark.read.parquet(f"{tmp_dir}/rejects").count()) == (4 * run, 3 * run)
+        assert (report.loaded, report.rejected) == (4, 4)
+        assert (spark.read.parquet(f"{tmp_dir}/raw").count(), spark.read.parquet(f"{tmp_dir}/rejects").count()) == (4 * run, 4 * run)
 
 
 def test_snapshots_of_unusual_logins_read_back(spark, tmp_dir):
