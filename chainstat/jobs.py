@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainstat.plans import insights, marts, pipeline, quality, staging
+from chainstat.plans import corrections, custom_courses, insights, marts, pipeline, quality, staging
 from chainstat.plans.warehouse import Warehouse
 from chainstat.session import scratch_path
 from chainstat.sources import export, pages
@@ -53,6 +53,11 @@ def dedupe_scorecards(spark, tables_dir):
     return warehouse(spark, tables_dir).cards.select(*staging.DEDUPED_COLUMNS)
 
 
+def score_corrections(spark, tables_dir):
+    """Stroke counts that changed after a scorecard was first saved."""
+    return corrections.score_corrections(read_table(spark, tables_dir, "card_loads"))
+
+
 def course_holes(spark, tables_dir):
     """Every hole of every card, with fallback coordinates, direction and version strings."""
     return warehouse(spark, tables_dir).course_holes.select(*staging.COURSE_HOLE_COLUMNS)
@@ -104,6 +109,12 @@ def dim_course(spark, tables_dir):
     return warehouse(spark, tables_dir).dim_course
 
 
+def match_custom_courses(spark, tables_dir):
+    """Custom courses with the catalogued course whose holes lie at the same places."""
+    wh = warehouse(spark, tables_dir)
+    return custom_courses.match_custom_courses(wh.course_holes, wh.dim_course)
+
+
 def dim_layout(spark, tables_dir):
     """Layouts with their course, layout type and usual hole count."""
     return warehouse(spark, tables_dir).dim_layout
@@ -467,6 +478,11 @@ def live_round_scores(spark, tables_dir):
     return pages.live_round_scores(_pages(spark, tables_dir))
 
 
+def event_standings(spark, tables_dir):
+    """Final standings of every event division from the score pages of its rounds."""
+    return pages.event_standings(_pages(spark, tables_dir))
+
+
 def event_divisions(spark, tables_dir):
     """Which main divisions have round-one scores for each event."""
     return pages.event_divisions(pages.live_round_scores(_pages(spark, tables_dir)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from html.entities import html5
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstat.operators import keep_one
@@ -292,6 +292,30 @@ def live_round_scores(pages: DataFrame) -> DataFrame:
         _to_int(_cell("total")).alias("total"))
 
 
+def event_standings(pages: DataFrame) -> DataFrame:
+    """Final standings of every event division, put together from the newest score page of each round.
+
+    Competitors are known by member number, else by name. Those who lack a score in any round of the division have no place.
+    """
+    fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = live_round_scores(pages).join(fetched, "page_id")
+    rnd = ["event_id", "division", "round"]
+    newest = rows.groupBy(*rnd).agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
+    rows = rows.join(newest, rnd).where(F.col("page_id") == F.col("newest.page_id"))
+    held = newest.groupBy("event_id", "division").agg(F.count("*").alias("rounds"))
+    named = rows.withColumn("competitor", F.coalesce("member_no", F.nullif("player", F.lit("")))).where("competitor is not null")
+    first = named.groupBy(*rnd, "competitor").agg(F.min_by(F.struct("player", "score"), "row_index").alias("row"))
+    scored = F.col("row.score").isNotNull()
+    totals = first.groupBy("event_id", "division", "competitor").agg(
+        F.max_by("row.player", "round").alias("player"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(scored, F.struct("round", "row.score"))))).alias("round_scores"),
+        F.sum("row.score").alias("total"))
+    full = totals.join(held, ["event_id", "division"]).withColumn("full", F.size("round_scores") == F.col("rounds"))
+    ranked = Window.partitionBy("event_id", "division", "full").orderBy("total")
+    return full.select("event_id", "division", "competitor", "player", "round_scores", "total",
+                       F.when(F.col("full"), F.rank().over(ranked)).alias("place"))
+
+
 # Divisions whose round-one scores are tracked per event.
 MAIN_DIVISIONS = ["MPO", "MA1", "MA2", "MA3", "MA40", "MA50"]
 
@@ -353,5 +377,5 @@ def crawl_summary(roster: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 __all__ = ["event_listings", "course_listings", "course_details", "division_results", "event_results",
-           "event_details", "player_ratings", "player_history", "live_round_scores", "event_divisions",
+           "event_details", "player_ratings", "player_history", "live_round_scores", "event_standings", "event_divisions",
            "member_profiles", "course_index", "crawl_summary"]
