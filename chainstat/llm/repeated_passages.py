@@ -128,7 +128,7 @@ def _dictionary_entries(buckets: int):
         rows = []
         number = docs["block"][0].as_py()
         if repeats.any():
-            rows.append((0, number, start[repeats].tobytes(), width[repeats].astype(np.int32).tobytes(), b"", b""))
+            rows.append((number % (buckets * FINER), number, start[repeats].tobytes(), width[repeats].astype(np.int32).tobytes(), b"", b""))
         asked = np.flatnonzero(~repeats)
         for b, at in by_bucket(trigger[asked], buckets * FINER):
             own = asked[at]

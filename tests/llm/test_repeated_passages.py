@@ -1,9 +1,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from chainstat.llm import repeated_passages as module
+from chainstat.llm.blocks import rarity_answers
 from chainstat.llm.repeated_passages import remove_repeats
 
 SCHEMA = "doc_id long, text string, block string"
@@ -49,5 +51,25 @@ def test_removed_bytes_equal_those_found_by_comparing_all_stretches(spark, monke
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in rows)
 
 
+def _entries(blocks, buckets):
+    """What blocks of (doc_id, text) send to the dictionary, as rows."""
+    tables = [pa.table({"block": pa.array([n] * len(docs), pa.int32()), "doc_id": pa.array([i for i, _ in docs], pa.int64()), "text": [t for _, t in docs]})
+              for n, docs in enumerate(blocks)]
+    copies = pa.table({"copy_id": pa.array([], pa.int64()), "copy_sum": pa.array([], pa.int64())})
+    asked = pa.concat_tables([module._trigger_questions(buckets)(t, copies) for t in tables])
+    answers = pa.concat_tables([rarity_answers(asked.filter(pa.compute.equal(asked["bucket"], b))) for b in asked["bucket"].unique()])
+    messages = pa.concat_tables([copies, answers], promote_options="default")
+    return [r for n, t in enumerate(tables)
+            for r in module._dictionary_entries(buckets)(t, messages.filter(pa.compute.equal(messages["block"], n))).to_pylist()]
+
+
+def test_ranges_known_within_blocks_spread_over_the_buckets():
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60))
+    rows = _entries([[(10 * n + i, f"{text} {n} {i}") for i in range(5)] for n in range(20)], 12)
+    passed_on = [r["bucket"] for r in rows if not r["docs"]]
+    assert len(passed_on) == 20 and len(set(passed_on)) == 20
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
