@@ -7,7 +7,8 @@ trigger. Phrases whose trigger occurs in one document only are done with. The ot
 go, each distinct one once from a block, into a dictionary; its suffixes are sorted by
 their first 50 bytes, which puts equal stretches next to each other with the smallest
 document that holds them. Highly repetitive text thus costs little more than its
-distinct phrases.
+distinct phrases. Under triggers that very many documents hold, single stretches are
+dealt out by their own fingerprints instead, so that no trigger fills a task.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ GRAM = 16
 REACH = LENGTH - GRAM + 1  # grams in a stretch
 STEP = 1 << 20  # stretches parsed at a time
 FINER = 8  # buckets of the dictionary for each bucket of triggers: sorting its suffixes takes many times the room of the text
+FREQUENT = 14  # triggers with more than 2**14 documents have their stretches dealt out one by one
+PHRASES_A_COUNT = 16  # so many phrases of a document under one trigger weigh as much as another document
 NO_ID = np.iinfo(np.int64).max
-PHRASES = "bucket int, block int, starts binary, widths binary, docs binary, text binary"
+PHRASES = "bucket int, block int, starts binary, widths binary, docs binary, text binary, prints binary"
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -100,12 +103,27 @@ class Block:
         return tuple(np.concatenate(p) for p in zip(*parts)) if parts else (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
 
 
+def _weighed(triggers: np.ndarray) -> np.ndarray:
+    """A document's distinct triggers; those of many phrases more than once."""
+    distinct, counts = np.unique(triggers, return_counts=True)
+    return np.repeat(distinct, -(-counts // PHRASES_A_COUNT))
+
+
+def _smallest(prints: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each stretch the smallest document with an equal one."""
+    order = np.argsort(prints)
+    heads = np.flatnonzero(np.r_[True, prints[order][1:] != prints[order][:-1]])
+    least = np.empty_like(doc)
+    least[order] = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.r_[heads, len(order)]))
+    return least
+
+
 def _trigger_questions(buckets: int):
     def ask(docs: pa.Table, messages: pa.Table) -> pa.Table:
         block = Block(docs)
         trigger, _, _, doc = block.phrases(block.copies(messages))
         cuts = np.searchsorted(doc, np.arange(1, len(block.ids)))
-        return rarity_questions(docs["block"][0].as_py() if len(docs) else 0, [np.unique(t) for t in np.split(trigger, cuts)], buckets)
+        return rarity_questions(docs["block"][0].as_py() if len(docs) else 0, [_weighed(t) for t in np.split(trigger, cuts)], buckets)
     return ask
 
 
@@ -115,7 +133,9 @@ def _dictionary_entries(buckets: int):
         block = Block(docs)
         trigger, start, width, doc = block.phrases(block.copies(messages))
         known, level = known_rarity(messages.filter(pc.is_valid(messages["keys"])))
-        common = rarity_of(bucket_key(trigger, buckets), known, level) > 0
+        level = rarity_of(bucket_key(trigger, buckets), known, level)
+        common = level > 0
+        frequent = level[common] > FREQUENT
         trigger, start, width, doc = trigger[common], start[common], width[common], doc[common]
         if not len(start):
             return arrow_table([], *_PHRASE_COLUMNS)
@@ -125,20 +145,35 @@ def _dictionary_entries(buckets: int):
         same = np.where(width <= LENGTH, same, mixed(start.astype(np.uint64)))  # longer ones each stand for themselves
         _, first, group = np.unique(same, return_index=True, return_inverse=True)
         repeats = block.ids[doc] > block.ids[doc[first[group]]]
-        rows = []
-        number = docs["block"][0].as_py()
-        if repeats.any():
-            rows.append((number % (buckets * FINER), number, start[repeats].tobytes(), width[repeats].astype(np.int32).tobytes(), b"", b""))
-        asked = np.flatnonzero(~repeats)
+        rows, number = [], docs["block"][0].as_py()
+        passed_on = [(start[repeats], width[repeats])]
+        single = ~repeats & frequent
+        if single.any():
+            at, owner = _ranges(start[single], width[single]), np.repeat(block.ids[doc[single]], width[single])
+            prints = _stretch_prints(eight, at)
+            known_here = _smallest(prints, owner) < owner
+            # Neighbours go together if both repeat the block or if they are equal, as in a run of one letter.
+            joined = (at[1:] == at[:-1] + 1) & (known_here[1:] == known_here[:-1]) & (known_here[1:] | (prints[1:] == prints[:-1]))
+            head = np.flatnonzero(np.r_[True, ~joined])
+            size, told = np.diff(np.r_[head, len(at)]), known_here[head]
+            passed_on.append((at[head[told]], size[told]))
+            at, size, owner, prints = at[head[~told]], size[~told], owner[head[~told]], prints[head[~told]]
+            for b, own in by_bucket(prints, buckets * FINER):
+                rows.append((b, number, at[own].tobytes(), size[own].astype(np.int32).tobytes(), owner[own].tobytes(), b"", prints[own].tobytes()))
+        starts, widths = (np.concatenate(x) for x in zip(*passed_on))
+        if len(starts):
+            rows.append((number % (buckets * FINER), number, starts.tobytes(), widths.astype(np.int32).tobytes(), b"", b"", b""))
+        asked = np.flatnonzero(~repeats & ~frequent)
         for b, at in by_bucket(trigger[asked], buckets * FINER):
             own = asked[at]
             rows.append((b, number, start[own].tobytes(), width[own].astype(np.int32).tobytes(), block.ids[doc[own]].tobytes(),
-                         block.data[_ranges(start[own], width[own] + LENGTH - 1)].tobytes()))
+                         block.data[_ranges(start[own], width[own] + LENGTH - 1)].tobytes(), b""))
         return arrow_table(rows, *_PHRASE_COLUMNS)
     return send
 
 
-_PHRASE_COLUMNS = (("bucket", pa.int32()), ("block", pa.int32()), ("starts", pa.binary()), ("widths", pa.binary()), ("docs", pa.binary()), ("text", pa.binary()))
+_PHRASE_COLUMNS = (("bucket", pa.int32()), ("block", pa.int32()), ("starts", pa.binary()), ("widths", pa.binary()), ("docs", pa.binary()), ("text", pa.binary()),
+                   ("prints", pa.binary()))
 
 
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -150,14 +185,40 @@ def _repeats(table: pa.Table) -> pa.Table:
     """Where each block's phrases repeat a smaller document, as byte ranges of the block."""
     out = [(r["block"], r["starts"], (np.frombuffer(r["starts"], np.int64) + np.frombuffer(r["widths"], np.int32) + LENGTH - 1).tobytes())
            for r in table.filter(pc.equal(pc.binary_length(table["docs"]), 0)).to_pylist()]
-    asked = table.filter(pc.greater(pc.binary_length(table["docs"]), 0))
     columns = (("block", pa.int32()), ("begins", pa.binary()), ("ends", pa.binary()))
-    if not len(asked):
+    found = [search(asked) for name, search in (("prints", _repeated_singles), ("text", _repeated_phrases))
+             if len(asked := table.filter(pc.greater(pc.binary_length(table[name]), 0)))]
+    if not found:
         return arrow_table(out, *columns)
-    join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in asked[name]])
-    start, width, doc = join("starts", np.int64), join("widths", np.int32).astype(np.int64), join("docs", np.int64)
+    block, begins, ends = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(block, kind="stable")
+    numbers, cuts = np.unique(block[order], return_index=True)
+    for number, own in zip(numbers.tolist(), np.split(order, cuts[1:])):
+        out.append((number, begins[own].tobytes(), ends[own].tobytes()))
+    return arrow_table(out, *columns)
+
+
+def _joined(asked: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in asked[name]])
+
+
+def _places_asked(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Block, first stretch, number of stretches and document of everything asked."""
     block = np.repeat(asked["block"].to_numpy(), [len(x.as_py()) // 8 for x in asked["starts"]])
-    eight = _eight_bytes(join("text", np.uint8))
+    return block, _joined(asked, "starts", np.int64), _joined(asked, "widths", np.int32).astype(np.int64), _joined(asked, "docs", np.int64)
+
+
+def _repeated_singles(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block, begin and end of the stretches dealt out one by one that a smaller document holds."""
+    block, start, width, doc = _places_asked(asked)
+    repeated = _smallest(_joined(asked, "prints", np.uint64), doc) < doc
+    return block[repeated], start[repeated], (start + width + LENGTH - 1)[repeated]
+
+
+def _repeated_phrases(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block, begin and end of the parts of phrases that a smaller document holds."""
+    block, start, width, doc = _places_asked(asked)
+    eight = _eight_bytes(_joined(asked, "text", np.uint8))
     place = np.r_[0, np.cumsum(width + LENGTH - 1)[:-1]]
     # The dictionary: distinct phrases with their smallest document. Larger documents repeat it whole.
     same = mixed(_stretch_prints(eight, place) * np.uint64(3) + _stretch_prints(eight, place + width - 1)) + width.astype(np.uint64)
@@ -172,22 +233,14 @@ def _repeats(table: pa.Table) -> pa.Table:
     rest = np.flatnonzero(~whole)
     suffix, owner = _ranges(place[rest], width[rest]), np.repeat(rest, width[rest])
     prints = _stretch_prints(eight, suffix)
-    order = np.argsort(prints)
-    heads = np.flatnonzero(np.r_[True, prints[order][1:] != prints[order][:-1]])
-    least = np.repeat(np.minimum.reduceat(doc[owner[order]], heads), np.diff(np.r_[heads, len(order)]))
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = least < doc[owner[order]]
+    held_by = doc[owner]
+    repeated = _smallest(prints, held_by) < held_by
     edge = np.r_[True, owner[1:] != owner[:-1]]
     begin = np.flatnonzero(repeated & (edge | ~np.r_[False, repeated[:-1]]))
     end = np.flatnonzero(repeated & (np.r_[edge[1:], True] | ~np.r_[repeated[1:], False]))
     origin = start - place
     found.append((block[owner[begin]], suffix[begin] + origin[owner[begin]], suffix[end] + origin[owner[end]] + LENGTH))
-    block, begins, ends = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(block, kind="stable")
-    numbers, cuts = np.unique(block[order], return_index=True)
-    for number, own in zip(numbers.tolist(), np.split(order, cuts[1:])):
-        out.append((number, begins[own].tobytes(), ends[own].tobytes()))
-    return arrow_table(out, *columns)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _removed(docs: pa.Table, messages: pa.Table) -> pa.Table:

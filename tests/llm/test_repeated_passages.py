@@ -41,9 +41,10 @@ def _corpus(seed):
     return docs
 
 
-@pytest.mark.parametrize("seed, step", [(1, 1 << 20), (2, 1000), (3, 77)])
-def test_removed_bytes_equal_those_found_by_comparing_all_stretches(spark, monkeypatch, seed, step):
+@pytest.mark.parametrize("seed, step, frequent", [(1, 1 << 20, 14), (2, 1000, 14), (3, 77, 14), (4, 1 << 20, 3), (5, 1000, 0)])
+def test_removed_bytes_equal_those_found_by_comparing_all_stretches(spark, monkeypatch, seed, step, frequent):
     monkeypatch.setattr(module, "STEP", step)
+    monkeypatch.setattr(module, "FREQUENT", frequent)
     monkeypatch.setattr(module, "block_count", lambda docs: 7)
     docs = _corpus(seed)
     rows = remove_repeats(spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)).collect()
@@ -71,5 +72,17 @@ def test_ranges_known_within_blocks_spread_over_the_buckets():
     assert len(passed_on) == 20 and len(set(passed_on)) == 20
 
 
+def test_a_passage_amid_different_texts_spreads_over_the_buckets(monkeypatch):
+    monkeypatch.setattr(module, "FREQUENT", 6)
+    rng = random.Random(6)
+    other = lambda: "".join(rng.choice("abcdefgh ") for _ in range(80))
+    passage = "Permission is granted to copy this text as long as this line stays with it, whatever the use."
+    rows = _entries([[(50 * n + i, other() + passage + other()) for i in range(50)] for n in range(20)], 12)
+    load = {}
+    for r in rows:
+        load[r["bucket"]] = load.get(r["bucket"], 0) + sum(len(r[k]) for k in ("starts", "docs", "text", "prints"))
+    assert max(load.values()) < 0.1 * sum(load.values())
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
