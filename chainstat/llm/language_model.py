@@ -3,7 +3,8 @@
 The model is factored by word class. A gated recurrent network, trained in NumPy by
 truncated backpropagation, gives the probability of the next word's class from all
 words before it; the word's share of its class comes from counts over the whole
-corpus. The network's state is carried from window to window, so a document is scored
+corpus. The network learns from all training documents: each block of them trains a
+replica, and the replicas of a round are averaged. The network's state is carried from window to window, so a document is scored
 in full whatever its length.
 
 Texts are split into words at space and control characters 9 to 13, with A-Z
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ CLASSES = 128  # class 0 is the end of a text
 HIDDEN = 32
 LANES = 64  # documents read side by side
 WINDOW = 32  # words between two updates in training
-TRAINING_TEXTS = 600  # texts that the network learns from, at most; counts cover all
-TRAINING_STEPS = 500
+ROUNDS = 4  # times that replicas are averaged; each round has its own share of the blocks
+TRAINING_STEPS = 500  # updates over all rounds, at least: small corpora are read again
+SUMS = 16  # tasks that add up replicas
 SMOOTHING = 0.1
+REPLICAS = "part int, block int, size long, weights binary"
 ANSWERS = "block int, bucket int, counts binary, totals array<long>"
 
 
@@ -116,11 +120,15 @@ class ClassNetwork:
             out += np.bincount(owner, self._log_softmax(hidden)[np.arange(len(target)), target], len(out))
         return out
 
-    def train(self, classes: np.ndarray, first: np.ndarray, steps: int = TRAINING_STEPS, rate: float = 0.01) -> ClassNetwork:
-        """Truncated backpropagation: gradients stay within a window, the state goes on to the next."""
+    def train(self, classes: np.ndarray, first: np.ndarray, turn: int = 0, rounds: int = 1, rate: float = 0.01) -> ClassNetwork:
+        """Truncated backpropagation over all texts: gradients stay within a window, the state goes on to the next.
+
+        The learning rate falls from the first of the ``rounds`` to the end of the last.
+        """
         lanes = Lanes(classes, first)
         if not len(lanes.target):
             return self
+        steps = max(TRAINING_STEPS // rounds, -(-len(lanes.target) // WINDOW))
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         state, low = np.zeros((len(lanes.length), HIDDEN), np.float32), 0
         for step in range(1, steps + 1):
@@ -131,7 +139,7 @@ class ClassNetwork:
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope * slope - square)
-                self.weights[name] -= rate * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+                self.weights[name] -= rate * (1 - (turn + step / (steps + 1)) / rounds) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             low = high if high < len(lanes.target) else 0
         return self
 
@@ -190,15 +198,45 @@ def _summed_words(table: pa.Table) -> pa.Table:
     return arrow_table([*rows, (-1, bucket, None, totals.tolist())], ("block", pa.int32()), ("bucket", pa.int32()), ("counts", pa.binary()), ("totals", pa.list_(pa.int64())))
 
 
-def train_network(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ClassNetwork:
-    """Train on at most TRAINING_TEXTS training documents, those with the smallest hashes of their ids."""
-    ids = docs.select(F.col(id_column).alias("_id")).where(F.crc32(F.col("_id").cast("string").cast("binary")) % 10 != 0)
-    chosen = ids.distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS)
-    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select("_id", text_column).collect()
-    rows = sorted(((r[0], r[1] or "") for r in rows))
-    data, offsets = text_bytes(pa.array([r[1] for r in rows], pa.string()))
-    _, start, end, first = words(data, offsets)
-    return ClassNetwork().train(word_classes(data, start, end), first)
+def _trained_replica(network: ClassNetwork, turn: int, rounds: int):
+    """The weights of a network after a block's texts, times the number of words and ends it has read."""
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        *_, classes, first = _read(table)
+        block, size = table["block"][0].as_py(), len(classes) + len(table)
+        replica = ClassNetwork()
+        replica.weights = {k: v.copy() for k, v in network.weights.items()}
+        weights = np.concatenate([w.ravel() for w in replica.train(classes, first, turn, rounds).weights.values()])
+        return _replica_table(block // rounds % SUMS, block, size, weights.astype(float) * size)
+    return train
+
+
+def _replica_table(part: int, block: int, size: int, weights: np.ndarray) -> pa.Table:
+    return arrow_table([(part, block, size, weights.tobytes())], ("part", pa.int32()), ("block", pa.int32()), ("size", pa.int64()), ("weights", pa.binary()))
+
+
+def _summed_replicas(table: pa.Table) -> pa.Table:
+    table = table.sort_by("block")
+    return _replica_table(table["part"][0].as_py(), -1, pc.sum(table["size"]).as_py(), sum(np.frombuffer(w.as_py()) for w in table["weights"]))
+
+
+def train_network(blocked: DataFrame, blocks: int) -> ClassNetwork:
+    """Learn from every training document, given as in_blocks() does.
+
+    In each round the blocks of its share train one replica each, all from the same weights;
+    their average, by the words they have read, goes into the next round.
+    """
+    network, rounds = ClassNetwork(), min(ROUNDS, blocks)
+    training = blocked.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0)
+    for turn in range(rounds):
+        sums = (training.where(F.col("block") % rounds == turn).groupBy("block").applyInArrow(_trained_replica(network, turn, rounds), REPLICAS)
+                .groupBy("part").applyInArrow(_summed_replicas, REPLICAS).collect())  # SUMS rows at most
+        if sums:
+            sums.sort(key=lambda r: r.part)
+            flat = sum(np.frombuffer(r.weights) for r in sums) / sum(r.size for r in sums)
+            cuts = np.cumsum([w.size for w in network.weights.values()])[:-1]
+            network.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(network.weights.items(), np.split(flat, cuts))}
+    return network
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -216,7 +254,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     totals = np.array([sums.get(i, 0) for i in range(2 * CLASSES)], float).reshape(2, CLASSES)
     ends = docs.where(F.crc32(F.col(id_column).cast("string").cast("binary")) % 10 != 0).count()  # each training text ends once
     totals[:, 0] = ends, ends > 0
-    shared = docs.sparkSession.sparkContext.broadcast((train_network(docs, id_column, text_column), totals))
+    shared = docs.sparkSession.sparkContext.broadcast((train_network(blocked, blocks), totals))
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
         network, (tokens, distinct) = shared.value

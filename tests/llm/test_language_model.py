@@ -5,9 +5,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from chainstat.llm.language_model import CLASSES, ClassNetwork, Lanes, score_documents
+from chainstat.llm.blocks import in_blocks
+from chainstat.llm.language_model import CLASSES, ClassNetwork, Lanes, _read, score_documents, train_network
 
 
 def _tokens(text):
@@ -57,6 +60,15 @@ def test_gradients_equal_finite_differences():
             assert slopes[name][at] == pytest.approx((up - down) / 2e-5, abs=2e-7), name
 
 
+def test_the_network_learns_from_every_part_of_the_corpus(spark):
+    ids = [r.id for r in spark.range(3000).orderBy(F.xxhash64("id")).collect()]
+    common, rare = "the cat sat on a mat and slept " * 4, "zyx wvu qpj kfz " * 8
+    texts = [(i, common if n < 2700 else rare) for n, i in enumerate(ids)]  # the rare kind has the last hashes only
+    network = train_network(in_blocks(spark.createDataFrame(texts, "doc_id long, text string"), 4), 4)
+    *_, classes, first = _read(pa.table({"text": [rare]}))
+    assert network.scores(classes, first)[0] / (len(classes) + 1) > -1
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, score string"
     rows = score_documents(spark.createDataFrame([(None, "a b", "x"), (1, None, "x"), (2, "", "x"), (2, "", "x"), (3, "w " * 30_000, "x")], schema)).collect()
