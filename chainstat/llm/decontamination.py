@@ -7,6 +7,7 @@ candidate; Myers' bit-parallel algorithm then gives its edit distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -20,14 +21,26 @@ CHARACTERS_AN_EDIT = 16  # one edit is forgiven for each so many characters of a
 LEAST_CHARACTERS = 32  # shorter items are too common to prove a leak
 PASSAGE_CHARACTERS = 1000  # longer items are searched in passages of at most this length
 BLOCK_CHARACTERS = 2_000_000  # items searched for in one pass over the documents
+WIDE_SPACE = re.compile(r"\s{2,}")
 
 
 def folded(text: str) -> str:
-    """Lower case and plain spaces, letter by letter, so that places stay the same."""
+    """Lower case and single plain spaces between words, letter by letter otherwise."""
     low = text.lower()
     if len(low) != len(text):
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    return low.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+    return " ".join(low.split())
+
+
+def place_in_source(text: str, end: int) -> int:
+    """Where the part of a text ends whose folded form ends at ``end``."""
+    first = len(text) - len(text.lstrip())
+    end += first
+    for run in WIDE_SPACE.finditer(text, first):
+        if run.start() >= end - 1:
+            break
+        end += len(run[0]) - 1
+    return end
 
 
 def best_match(letters: dict[str, int], length: int, text: str) -> tuple[int, int]:
@@ -62,7 +75,7 @@ class ItemIndex:
         self.passages: list[tuple[int | None, dict[str, int], int, int]] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in self.items:
-            text = " ".join(folded(text or "").split())
+            text = folded(text or "")
             parts = -(-len(text) // PASSAGE_CHARACTERS)
             for k in range(parts):
                 passage = text[k * len(text) // parts:(k + 1) * len(text) // parts]
@@ -85,7 +98,7 @@ class ItemIndex:
         """The items a text holds, each with its least edit distance and where that passage ends."""
         if not len(self.automaton):
             return {}
-        text, found, tried = folded(text), {}, {}
+        source, text, found, tried = text, folded(text), {}, {}
         for end, (size, places) in self.automaton.iter(text):
             for number, offset in places:
                 item_id, letters, length, budget = self.passages[number]
@@ -98,7 +111,7 @@ class ItemIndex:
                 distance, stop = best_match(letters, length, text[low:start + length + budget])
                 if distance <= budget and distance < found.get(item_id, (length,))[0]:
                     found[item_id] = distance, low + stop
-        return found
+        return {item_id: (distance, place_in_source(source, end)) for item_id, (distance, end) in found.items()}
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
@@ -116,7 +129,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, edits, end (in characters).
 
-    Case and the kind of white space don't count as edits. Null and empty texts hold nothing;
+    Case and the kind and width of white space don't count as edits. Null and empty texts hold nothing;
     repeated rows are reported each; benchmark has the columns item_id and text.
     """
     def search(docs: DataFrame, items: list) -> DataFrame:

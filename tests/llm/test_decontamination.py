@@ -1,6 +1,6 @@
 import random
 
-from chainstat.llm.decontamination import best_match, drop_leaks, find_leaks
+from chainstat.llm.decontamination import ItemIndex, best_match, drop_leaks, find_leaks
 
 
 def _distance(pattern, text):
@@ -20,6 +20,14 @@ def test_distance_equals_the_full_table():
         assert best_match(letters, len(pattern), text)[0] == _distance(pattern, text)
 
 
+def test_width_of_white_space_is_no_edit():
+    code = "def sums(rows):\n    out = []\n    for row in rows:\n        if row:\n            for x in row:\n                if x > 0:\n                    out.append(x)\n    return out"
+    index = ItemIndex([(1, code)])
+    for before, after in (("", ""), ("\n\n  See  this:\n\n\n", "\n\n\nand   more"), ("   ", " ")):
+        assert index.leaks(before + code + after) == {1: (0, len(before + code))}
+    assert index.leaks("It  says " + " ".join(code.split()) + "  twice") == {1: (0, 9 + len(" ".join(code.split())))}
+
+
 def test_leaks_within_the_budget_are_found(spark):
     rng = random.Random(1)
     sentence = lambda n: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8))) for _ in range(n))
