@@ -11,6 +11,7 @@ fit. Pieces then find their places by length and rank.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chainstat.llm.blocks import stored
 from chainstat.llm.text import row_slices, text_bytes
@@ -29,6 +31,7 @@ from chainstat.llm.token_counts import byte_letters
 
 # How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 100_000  # the fast encoder fails on runs of about a million white-space characters
 END = 0
 ROUNDS = 60  # price updates for each linear program
 PASSES = 2  # linear programs, each over what rounding has left
@@ -46,6 +49,18 @@ def byte_pair_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text's tokens; texts with very long runs of white space take a slower encoder that bears them."""
+    if len(text) >= LONG_SPACE and any(len(run[0]) >= LONG_SPACE for run in re.finditer(r"\s{2,}", text)):
+        return _patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+    return byte_pair_encoding(vocabulary).encode(text, allowed_special="all")
+
+
 class KnapsackTable:
     """For each free length the most valuable fill, given a price for each piece length."""
 
@@ -148,13 +163,13 @@ def _places(plan: Counter) -> dict[str, np.ndarray]:
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenised documents in pieces of at most ``capacity`` tokens, with a rank among the task's pieces of that length."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, ranks = byte_pair_encoding(vocabulary), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        task, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             ids = batch.column(0).to_pylist()
             rows: list[tuple] = []
             for r, doc_id in enumerate(ids):
-                tokens = encoding.encode(data[offsets[r]:offsets[r + 1]].tobytes().decode(), allowed_special="all")
+                tokens = token_ids(data[offsets[r]:offsets[r + 1]].tobytes().decode(), vocabulary)
                 tokens.append(END)
                 raw = np.array(tokens, "<u4")
                 first = (len(raw) - 1) % capacity + 1

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from chainstat.llm.packing import pack_sequences, plan_sequences
+from chainstat.llm.packing import pack_sequences, plan_sequences, token_ids
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -27,6 +27,11 @@ def test_plans_hold_every_piece_in_few_sequences():
         assert sum(plan.values()) <= 1.01 * least + 3
 
 
+def test_very_long_white_space_is_encoded():
+    text = "left" + " " * 1_500_000 + "right <|endoftext|>" + "\n" * 3
+    assert token_ids(text, VOCABULARY) == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(["the", "Wort", "ñandú", "x1", "<|endoftext|>", "\n\n", "日本"]) for _ in range(rng.choice([1, 5, 60, 700, 4000]))) for _ in range(150)]
