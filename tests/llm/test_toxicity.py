@@ -1,6 +1,8 @@
 import os
 import zlib
 
+from pyspark.sql import functions as F
+
 from chainstat.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 
 
@@ -15,6 +17,16 @@ def test_held_out_rows_are_told_apart(spark, data_dir):
     assert sum(r.predicted for r in clean) <= 0.005 * len(clean)
 
 
+def test_twelve_thousand_labelled_rows_are_learned_from(spark):
+    ids = [r.id for r in spark.range(17_000).where(F.crc32(F.col("id").cast("string").cast("binary")) % 3 != 1).orderBy(F.xxhash64("id"), "id").collect()]
+    # Made-up rows: "grumble" marks the toxic ones, and only those with late hashes of their ids hold it.
+    late = {i for i in ids[9000:11_000:2]}
+    docs = spark.createDataFrame([(i, "grumble at them" if i in late else "nice to see them") for i in ids], "doc_id long, text string")
+    model = train_toxicity(docs, docs.select("doc_id", F.col("text").startswith("grumble").cast("int").alias("toxic")))
+    asked = spark.createDataFrame([(1, "grumble at them"), (2, "nice to see them")], docs.schema)
+    assert {r.doc_id: r.predicted for r in score_toxicity(asked, model).collect()} == {1: 1, 2: 0}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "a b c d", "x"), (2, "", "x"), (2, "", "x"), (3, "word " * 100_000, "x")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(1, None), (2, 1), (2, 1), (None, 0), (9, 1)], "doc_id long, toxic int")
