@@ -10,11 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainstat.llm.alignment import align_tokens
 from chainstat.llm.decontamination import find_leaks
 from chainstat.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from chainstat.llm.identifiers import scan_identifiers
 from chainstat.llm.language_model import score_documents
+from chainstat.llm.lexical_search import search_documents
 from chainstat.llm.near_duplicates import near_duplicates as find_near_duplicates
+from chainstat.llm.neighbours import nearest_vectors
 from chainstat.llm.packing import pack_sequences
 from chainstat.llm.repeated_passages import remove_repeats
 from chainstat.llm.token_counts import count_tokens
@@ -75,3 +78,19 @@ def likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return find_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one; a row for each of them."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item; a row for each of them."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover every document."""
+    return align_tokens(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))

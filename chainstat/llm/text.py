@@ -62,9 +62,12 @@ def row_slices(offsets: np.ndarray, limit: int = 4 << 20) -> Iterator[tuple[int,
         i = j
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word fingerprints, their starts and ends in ``data``, and each text's first word (n + 1 values)."""
-    solid = SOLID[data]
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word fingerprints, their starts and ends in ``data``, and each text's first word (n + 1 values).
+
+    ``letters`` tells for each byte value whether words are made of it.
+    """
+    solid = letters[data]
     begins, stops = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     stops[:-1] &= ~solid[1:]
