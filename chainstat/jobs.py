@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainstat.plans import corrections, custom_courses, insights, marts, pipeline, quality, staging
+from chainstat.plans import corrections, custom_courses, insights, marts, pipeline, quality, staging, strength
 from chainstat.plans.warehouse import Warehouse
 from chainstat.session import scratch_path
 from chainstat.sources import export, pages
@@ -313,6 +313,20 @@ def estimate_missing_ratings(spark, tables_dir):
     return insights.estimate_missing_ratings(_fin(spark, tables_dir))
 
 
+def player_strength(spark, tables_dir, root: str | None = None):
+    """Expected strokes a hole of every competitor, allowing for the holes they played."""
+    root = root or scratch_path(spark, "strength")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(pipeline.write_version(df, f"{root}/{name}"))
+    return strength.player_strength(_fin(spark, tables_dir), store)
+
+
+def strokes_gained(spark, tables_dir):
+    """Strokes that every competitor gains on the field with each type of throw."""
+    return strength.strokes_gained(_fin(spark, tables_dir))
+
+
 # raw table: selection, snapshots, loads, inspection
 def select_user_scorecards(spark, tables_dir):
     """For each roster user, the current cards they created or played on."""
@@ -483,6 +497,11 @@ def event_standings(spark, tables_dir):
     return pages.event_standings(_pages(spark, tables_dir))
 
 
+def refresh_event_results(spark, tables_dir):
+    """Results of every event division after a later crawl of the event pages, with what changed."""
+    return pages.refresh_event_results(_pages(spark, tables_dir), read_table(spark, tables_dir, "event_page_updates"))
+
+
 def event_divisions(spark, tables_dir):
     """Which main divisions have round-one scores for each event."""
     return pages.event_divisions(pages.live_round_scores(_pages(spark, tables_dir)))

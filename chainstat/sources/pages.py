@@ -316,6 +316,54 @@ def event_standings(pages: DataFrame) -> DataFrame:
                        F.when(F.col("full"), F.rank().over(ranked)).alias("place"))
 
 
+EVENT_PATH = r"^/tour/event/([^/]+)(/results|/final-results|/leaderboard)?/?$"
+# A heading or a whole table, in page order.
+HEADING_OR_TABLE = r"(?is)<h3\b[^>]*>|<table\b[^>]*>.*?</table>"
+
+
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The latest non-empty page of every URL."""
+    return keep_one(pages.where("length(trim(html)) > 0"), ["url"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+
+
+def division_standings(pages: DataFrame) -> DataFrame:
+    """One row per event, division and member from the results tables of the given event pages.
+
+    A heading of class division names the division of the table after it. Where a member has several rows in a
+    division, the first counts: pages in the order of RESULT_PAGES, then as on the page.
+    """
+    p = with_path(pages).where(F.col("path").rlike(EVENT_PATH)).select(
+        F.regexp_extract("path", EVENT_PATH, 1).alias("event_id"), "url",
+        F.array_position(F.array(*[F.lit(s) for s in RESULT_PAGES]), F.regexp_extract("path", EVENT_PATH, 2)).alias("priority"),
+        F.regexp_extract_all("html", F.lit(HEADING_OR_TABLE), 0).alias("parts"))
+    before = F.get("parts", F.col("table_index") - 1)
+    t = p.select("*", F.posexplode("parts").alias("table_index", "table")).where(
+        ~F.lower("table").startswith("<h3") & F.lower(before).startswith("<h3") & before.rlike(r"(?i)\bclass\s*=\s*[\"'][^\"']*\bdivision\b"))
+    t = t.withColumn("division", text(F.regexp_extract(before, r"(?i)\bid\s*=\s*[\"']([^\"']*)[\"']", 1))).withColumn("headers", F.transform(
+        F.regexp_extract_all("table", F.lit(HEAD_CELL), 1), text)).drop("parts")
+    link = r"(?is)<a\b[^>]*href\s*=\s*[\"'][^\"']*/player/([^/\"'?#]+)[^\"']*[\"'][^>]*>(.*?)</a>"
+    r = table_rows(t).where((F.size("cells_text") >= F.size("headers")) & F.col("row").rlike(link))
+    number = lambda name: F.regexp_extract(_cell(name), r"^T?(\d+)$", 1).try_cast("int")
+    rows = r.select("event_id", "division", F.regexp_extract("row", link, 1).alias("member_no"), F.struct(
+        "priority", "url", "table_index", "row_index").alias("place_on_site"), F.struct(
+        text(F.regexp_extract("row", link, 2)).alias("player"), number("place").alias("place"), number("total").alias("total")).alias("result"))
+    return rows.groupBy("event_id", "division", "member_no").agg(F.min_by("result", "place_on_site").alias("result"))
+
+
+def refresh_event_results(pages: DataFrame, updates: DataFrame) -> DataFrame:
+    """Results of every event division after a later crawl, each marked as added, removed, changed or the same.
+
+    Both states are read whole from the newest page of each URL, so a page that came back with other markup but the
+    same results changes nothing.
+    """
+    key = ["event_id", "division", "member_no"]
+    old = division_standings(newest_pages(pages)).withColumnRenamed("result", "old")
+    new = division_standings(newest_pages(pages.unionByName(updates))).withColumnRenamed("result", "new")
+    status = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.equal_null("old", "new"), "same").otherwise("changed"))
+    return old.join(new, key, "full").select(*key, F.coalesce("new", "old").alias("result"), status.alias("status")).select(*key, "result.*", "status")
+
+
 # Divisions whose round-one scores are tracked per event.
 MAIN_DIVISIONS = ["MPO", "MA1", "MA2", "MA3", "MA40", "MA50"]
 
@@ -377,5 +425,6 @@ def crawl_summary(roster: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 __all__ = ["event_listings", "course_listings", "course_details", "division_results", "event_results",
-           "event_details", "player_ratings", "player_history", "live_round_scores", "event_standings", "event_divisions",
+           "event_details", "player_ratings", "player_history", "live_round_scores", "event_standings",
+           "refresh_event_results", "event_divisions",
            "member_profiles", "course_index", "crawl_summary"]
