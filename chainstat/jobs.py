@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainstat.plans import corrections, custom_courses, insights, marts, pipeline, quality, staging, strength
+from chainstat.plans import corrections, custom_courses, incremental, insights, marts, pipeline, quality, staging, strength
 from chainstat.plans.warehouse import Warehouse
 from chainstat.session import scratch_path
 from chainstat.sources import export, pages
@@ -416,6 +416,15 @@ def incremental_upsert(spark, tables_dir, root: str | None = None, cut=None):
     return spark.read.parquet(pipeline.write_version(merged, root))
 
 
+def incremental_refresh(spark, tables_dir, root: str | None = None, since: datetime | None = None):
+    """Write the dimensions and facts from loads before a time (a year before the newest), then bring them up to date with the rest."""
+    raw = read_table(spark, tables_dir, "card_loads")
+    root = root or scratch_path(spark, "incremental")
+    since = since or raw.agg(F.max("loaded_at") - F.expr("interval 365 days")).first()[0]
+    incremental.write_tables(raw.where(F.col("loaded_at") < F.lit(since)), f"{root}/before")
+    return incremental.update_tables(spark, raw.where(F.col("loaded_at") >= F.lit(since)), f"{root}/before", f"{root}/after")
+
+
 def check_unique(spark, tables_dir):
     """Key values that occur more than once in the warehouse."""
     return quality.check_unique(warehouse(spark, tables_dir))

@@ -82,8 +82,11 @@ PLAYER_ATTRS = ["full_name", "first_name", "last_name", "display_name", "usernam
 FAR_FUTURE = "9999-12-31 00:00:00"
 
 
-def dim_player(cards: DataFrame) -> DataFrame:
-    """One row per player; a guest links to the creator of their earliest card if that is a player."""
+def dim_player(cards: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """One row per player; a guest links to the creator of their earliest card if that is a player.
+
+    ``players`` lists all players by player_id where ``cards`` holds only some of the cards.
+    """
     parts = staging.participants(cards, extra=("start_date", "created_by_user_id"))
     best = (parts.groupBy("player_id", *PLAYER_ATTRS)
             .agg(F.count_distinct("scorecard_id").alias("_cards"), F.max("start_date").alias("_last")))
@@ -92,7 +95,7 @@ def dim_player(cards: DataFrame) -> DataFrame:
                                           *[F.col(a).asc_nulls_last() for a in PLAYER_ATTRS]])
     first_card = parts.groupBy("player_id").agg(F.min_by(
         "created_by_user_id", F.struct(F.coalesce("start_date", F.lit(FAR_FUTURE).cast("timestamp_ntz")), "scorecard_id")).alias("_creator"))
-    known = best.select(F.col("player_id").alias("_creator"), F.lit(True).alias("_known"))
+    known = (players or best).select(F.col("player_id").alias("_creator"), F.lit(True).alias("_known"))
     creators = first_card.join(known, "_creator", "left").select(
         "player_id", F.when(F.col("_known"), F.col("_creator")).alias("_creator"))
     return (best.join(creators, "player_id", "left")

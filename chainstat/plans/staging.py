@@ -134,33 +134,44 @@ def _hole_info(h: Column, i: Column) -> Column:
     )
 
 
-def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
-    """One row per scorecard id, with its enriched hole array and raw entry array.
-
-    Copies of a card that agree on every document field except step count,
-    floors, distance and notes form one copy group; the group takes the maximum
-    of those fields and its earliest load time. ``keep='first'`` keeps the group
-    loaded first (later edits never replace the first load); ``keep='last'``
-    keeps the latest-updated group; ``keep='latest_load'`` the group loaded last. Copy groups are
-    aggregated before the shuffle on scorecard id, and the choice among them is a window over the few
-    groups of each card.
+GROUP_TOTALS = {"g_steps": (F.max, "doc.stepCount"), "g_up": (F.max, "doc.floorsAscended"), "g_down": (F.max, "doc.floorsDescended"),
+                "g_distance": (F.max, "doc.distance"), "g_notes": (F.max, "doc.notes"),
+                "g_loaded": (F.min, "loaded_at"), "g_last_loaded": (F.max, "loaded_at")}
+
+
+def copy_groups(raw: DataFrame) -> DataFrame:
+    """One row per card and group of copies that agree on every field except step count, floors, distance and notes.
+
+    The group has the greatest of those fields and its first and last load time. Groups are aggregated before the
+    shuffle, so a card reloaded many times never sends all of its copies to one task.
     """
-    if keep not in ("first", "last", "latest_load"):
-        raise ValueError("keep must be 'first', 'last' or 'latest_load'")
     docs = parse_documents(raw)
     fp = F.sha2(F.to_json(F.col("doc").dropFields(*COPY_FIELDS)), 256)
-    # One row per copy group, aggregated before the shuffle: repeated loads of a card collapse map-side,
-    # so a card reloaded many times never sends all of its copies to one task.
-    df = docs.groupBy("scorecard_id", fp.alias("copy_fp")).agg(
+    return docs.groupBy("scorecard_id", fp.alias("copy_fp")).agg(
         F.any_value(F.col("doc").dropFields(*COPY_FIELDS)).alias("doc"),
-        F.max("doc.stepCount").alias("g_steps"),
-        F.max("doc.floorsAscended").alias("g_up"),
-        F.max("doc.floorsDescended").alias("g_down"),
-        F.max("doc.distance").alias("g_distance"),
-        F.max("doc.notes").alias("g_notes"),
-        F.min("loaded_at").alias("g_loaded"),
-        F.max("loaded_at").alias("g_last_loaded"),
-    )
+        *[total(field).alias(name) for name, (total, field) in GROUP_TOTALS.items()])
+
+
+def merge_copy_groups(groups: DataFrame) -> DataFrame:
+    """Groups found in several batches of loads, each brought together."""
+    return groups.groupBy("scorecard_id", "copy_fp").agg(
+        F.any_value("doc").alias("doc"), *[total(name).alias(name) for name, (total, _) in GROUP_TOTALS.items()])
+
+
+def dedupe_cards(raw: DataFrame, keep: str = "first") -> DataFrame:
+    """One row per scorecard id, with its enriched hole array and raw entry array, from the rows of the raw table."""
+    return choose_cards(copy_groups(raw), keep)
+
+
+def choose_cards(df: DataFrame, keep: str = "first") -> DataFrame:
+    """One row per scorecard id from its copy groups.
+
+    ``keep='first'`` keeps the group loaded first (later edits never replace the first load); ``keep='last'``
+    keeps the latest-updated group; ``keep='latest_load'`` the group loaded last. The choice is a window over the
+    few groups of each card.
+    """
+    if keep not in ("first", "last", "latest_load"):
+        raise ValueError("keep must be 'first', 'last' or 'latest_load'")
     updated = iso_utc(F.col("doc.updatedAt"))
     if keep == "first":
         order = [F.col("g_loaded").asc(), updated.desc_nulls_last(), F.col("doc.version").desc_nulls_last()]
