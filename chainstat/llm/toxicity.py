@@ -114,12 +114,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                 sets += [s.tobytes() for s in np.split((pairs & (1 << FEATURE_BITS) - 1).astype(np.int32), cuts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sets, pa.binary())], names=["doc_id", "label", "numbers"])
 
-    # At most ``rows`` rows are broadcast, and as many come back to be learned from.
+    def learned(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("numbers", "ascending")])
+        model = learn_ftrl([np.frombuffer(n.as_buffer(), np.int32) for n in table["numbers"]], table["label"].to_pylist())
+        return pa.table({"place": [model.index.tobytes()], "weight": [model.weight.tobytes()], "bias": [model.bias]})
+
+    # At most ``rows`` rows are broadcast, and as many meet in the task that learns from them; the driver gets the weights.
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .mapInArrow(extracted, "doc_id long, label int, numbers binary").collect())
-    found.sort(key=lambda r: (r.doc_id, r.numbers))
-    labels = [r.label for r in found]
-    return learn_ftrl([np.frombuffer(r.numbers, np.int32) for r in found], labels)
+             .mapInArrow(extracted, "doc_id long, label int, numbers binary").groupBy(F.lit(True)).applyInArrow(learned, "place binary, weight binary, bias double").first())
+    if found is None:
+        return learn_ftrl([], [])
+    return ToxicityModel(np.frombuffer(found.place, np.int32), np.frombuffer(found.weight, np.float32), found.bias)
 
 
 def _scorer(model: ToxicityModel):
