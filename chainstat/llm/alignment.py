@@ -33,7 +33,7 @@ from chainstat.llm.blocks import stored
 from chainstat.llm.text import row_slices, text_bytes
 from chainstat.llm.token_counts import byte_letters
 
-BETWEEN = re.compile(r" (?<=\S )")  # a space that follows something else
+BETWEEN = re.compile(r" (?<=\S )(?!\Z)")  # a space that stands between other text and more
 KNOWN_CHARACTERS = 12_000_000  # of the stretches that a worker remembers; it starts anew when there are more
 STRETCHES_AT_ONCE = 500
 BLOCK_BYTES = 2 << 20  # of the texts whose pairs are counted together before they leave a task
@@ -148,8 +148,8 @@ class Aligner:
         numbers = list(map(self.number.get, chain.from_iterable(split)))
         if None in numbers:
             new = sorted(set(chain.from_iterable(split)) - self.number.keys())
-            plain = [s for s in new if s and not s[-1].isspace()]
-            self.learn([plain[i:i + STRETCHES_AT_ONCE] for i in range(0, len(plain), STRETCHES_AT_ONCE)] + [[s] for s in new if not s or s[-1].isspace()])
+            plain = [s for s in new if not s[-1].isspace()]
+            self.learn([plain[i:i + STRETCHES_AT_ONCE] for i in range(0, len(plain), STRETCHES_AT_ONCE)] + [[s] for s in new if s[-1].isspace()])
             numbers = list(map(self.number.__getitem__, chain.from_iterable(split)))
         numbers, owner = np.array(numbers, np.int64), np.repeat(np.arange(len(texts)), width)
         fits = np.bincount(owner, self.figures[numbers, 0] == 0, len(texts)) == 0

@@ -85,7 +85,7 @@ class Queries:
 
     def weigh(self, counts: dict[int, int]) -> None:
         """Set the weights from the counts of the whole corpus."""
-        self.texts, self.terms = counts[TEXTS], counts[TERMS]
+        self.texts, self.terms = counts.get(TEXTS, 0), counts.get(TERMS, 0)
         weight = np.array([math.floor(1000 * math.log((2 * self.texts + 2) / (2 * counts.get(i, 0) + 1))) for i in range(len(self.vocabulary))], np.int64)
         self.weight = weight[self.term] * self.times
         coordinates, at = np.unique(self.vocabulary >> np.uint64(64 - SKETCH_BITS), return_inverse=True)

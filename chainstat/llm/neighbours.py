@@ -41,7 +41,8 @@ LINK = "node long, other long, score float"
 def directions(codes: pa.Array) -> np.ndarray:
     """Unit vectors from their one-byte components."""
     data, offsets = text_bytes(codes)
-    rows = data.view(np.int8).reshape(len(offsets) - 1, -1).astype(np.float32)
+    n = len(offsets) - 1
+    rows = data.view(np.int8).reshape(n, len(data) // max(1, n)).astype(np.float32)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
@@ -193,6 +194,8 @@ def search_graph(codes: DataFrame, links: DataFrame, searches: DataFrame) -> Dat
     shared = spark.sparkContext.broadcast([(r.node, r.length, bytes(r.code)) for r in entries.values()])
 
     def entered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not shared.value:
+            return
         node, length, code = zip(*shared.value)
         x, node = directions(pa.array(code, pa.binary())) * np.array(length)[:, None], np.array(node)
         for batch in batches:
