@@ -34,7 +34,7 @@ from chainstat.llm.text import row_slices, text_bytes
 from chainstat.llm.token_counts import byte_letters
 
 BETWEEN = re.compile(r" (?<=\S )(?!\Z)")  # a space that stands between other text and more
-KNOWN_CHARACTERS = 12_000_000  # of the stretches that a worker remembers; it starts anew when there are more
+KNOWN_CHARACTERS = 9_000_000  # of the stretches that a worker remembers; it starts anew when there are more
 STRETCHES_AT_ONCE = 500
 BLOCK_BYTES = 2 << 20  # of the texts whose pairs are counted together before they leave a task
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -84,12 +84,13 @@ class Aligner:
     def align(self, stretches: list[str], a, b) -> tuple | None:
         """Spelled groups, figures, pair counts, pairs and times of stretches encoded in one go; None if tokens don't give them back."""
         data = "".join(f" {s}" for s in stretches).encode()
-        a_ids, b_ids = np.array(a.ids), np.array([p.id for p in b.pieces])
-        if b"".join([self.a_bytes[i] for i in a.ids]) != data or b"".join([self.b_bytes[i] for i in b_ids]) != data:
+        a_ids, pieces = np.array(a.ids), np.array([(p.id, p.begin, p.end) for p in b.pieces], np.int64).reshape(-1, 3)
+        b_ids = pieces[:, 0]
+        if b"".join(map(self.a_bytes.__getitem__, a_ids.tolist())) != data or b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != data:
             return None
         place = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))  # of each character
-        a_ends = token_ends(place[np.array(a.offsets)], self.a_length[a_ids])
-        b_ends = token_ends(np.array([(p.begin, p.end) for p in b.pieces]) + 1, self.b_length[b_ids])  # its text lacks the first space
+        a_ends = token_ends(place[np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)], self.a_length[a_ids])
+        b_ends = token_ends(pieces[:, 1:] + 1, self.b_length[b_ids])  # its text lacks the first space
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         stops = np.cumsum([len(s.encode()) + 1 for s in stretches])
         if not np.isin(stops, cuts).all():
@@ -118,12 +119,10 @@ class Aligner:
 
     def learn(self, parts: list[list[str]]) -> None:
         """Align and number stretches, each with a space before it and each part in one go. Only the last of a part may end with a space."""
-        texts = [" ".join(part) for part in parts]
-        encoded = self.byte_level.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        protos = self.pieces.encode(texts, return_type="proto", num_threads=1)
         found, alone = [], []
-        for part, a, b in zip(parts, encoded, protos):
-            aligned = self.align(part, a, b)
+        for part in parts:
+            text = " ".join(part)
+            aligned = self.align(part, self.byte_level.encode(" " + text, add_special_tokens=False), self.pieces.encode(text, return_type="proto"))
             if aligned is None and len(part) > 1:
                 alone += [[s] for s in part]
                 continue
@@ -135,7 +134,7 @@ class Aligner:
             self.figures = np.concatenate([self.figures, *figures])
             self.first = np.append(self.first, self.first[-1] + np.cumsum(np.concatenate(width)))
             self.pairs, self.times = np.concatenate([self.pairs, *pairs]), np.concatenate([self.times, *times])
-            self.characters += sum(map(len, texts))
+            self.characters += sum(len(s) for part in parts for s in part)
         if alone:
             self.learn(alone)
 
