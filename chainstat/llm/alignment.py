@@ -34,7 +34,7 @@ from chainstat.llm.text import row_slices, text_bytes
 from chainstat.llm.token_counts import byte_letters
 
 BETWEEN = re.compile(r" (?<=\S )(?!\Z)")  # a space that stands between other text and more
-KNOWN_CHARACTERS = 9_000_000  # of the stretches that a worker remembers; it starts anew when there are more
+KNOWN_CHARACTERS = 6_000_000  # of the stretches that a worker remembers; it starts anew when there are more
 STRETCHES_AT_ONCE = 500
 BLOCK_BYTES = 2 << 20  # of the texts whose pairs are counted together before they leave a task
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
