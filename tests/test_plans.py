@@ -11,7 +11,7 @@ from chainstat import jobs
 
 # Jobs that write files when called; their plans are checked through the jobs they are built from.
 WRITERS = {"land_snapshots", "load_latest_snapshots", "ingest_new_snapshots", "build_warehouse", "weekly_refresh",
-           "incremental_upsert", "export_member_records", "validate_raw_documents"}
+           "incremental_upsert", "incremental_refresh", "player_strength", "export_member_records", "validate_raw_documents"}
 FORBIDDEN = {"BatchEvalPythonExec", "ArrowEvalPythonExec", "CartesianProductExec", "BroadcastNestedLoopJoinExec"}
 LIMITS = {"TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec"}
 
