@@ -4,8 +4,8 @@ The model is factored by word class. A gated recurrent network, trained in NumPy
 truncated backpropagation, gives the probability of the next word's class from all
 words before it; the word's share of its class comes from counts over the whole
 corpus. The network learns from all training documents: each block of them trains a
-replica, and the replicas of a round are averaged. The network's state is carried from window to window, so a document is scored
-in full whatever its length.
+replica, and the replicas of a round are averaged. The network's state is carried from window to window,
+so a document is scored in full whatever its length.
 
 Texts are split into words at space and control characters 9 to 13, with A-Z
 lower-cased, and end with one more token.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from chainstat.llm.text import LOWER, mixed, text_bytes, words
 CLASSES = 128  # class 0 is the end of a text
 HIDDEN = 32
 LANES = 64  # documents read side by side
+BLOCKS_TOGETHER = 4  # a network reads larger blocks than other operators, so that its lanes stay full beside a very long text
 WINDOW = 32  # words between two updates in training
 ROUNDS = 4  # times that replicas are averaged; each round has its own share of the blocks
 TRAINING_STEPS = 500  # updates over all rounds, at least: small corpora are read again
@@ -80,6 +81,17 @@ class Lanes:
         self.active = len(members) - np.searchsorted(self.length[::-1], np.arange(steps), "right")
 
 
+class Trace(NamedTuple):
+    """What the network did over some steps: arrays by step and lane."""
+
+    old: np.ndarray  # states before each step
+    gate: np.ndarray
+    new: np.ndarray  # proposed states
+    hidden: np.ndarray  # states after each step
+    going_on: np.ndarray  # whether the step belongs to the same text as the one before
+    real: np.ndarray  # whether the lane still has words
+
+
 class ClassNetwork:
     """A recurrent network with one gate that predicts the next class."""
 
@@ -89,35 +101,51 @@ class ClassNetwork:
         self.weights = {"gate_in": draw(CLASSES, HIDDEN), "new_in": draw(CLASSES, HIDDEN), "gate": draw(HIDDEN, HIDDEN), "new": draw(HIDDEN, HIDDEN),
                         "out": draw(HIDDEN, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
 
-    def _run(self, lanes: Lanes, low: int, high: int, state: np.ndarray, keep: list | None = None) -> Iterator[np.ndarray]:
-        w = self.weights
-        for t in range(low, high):
-            n = lanes.active[t]
-            old = state[:n]
-            old[lanes.starts[t, :n, 0]] = 0
-            before = lanes.before[t, :n]
-            gate = 1 / (1 + np.exp(-(w["gate_in"][before] + old @ w["gate"])))
-            new = np.tanh(w["new_in"][before] + (gate * old) @ w["new"])
-            if keep is not None:
-                keep.append((old.copy(), gate, new))
-            old += gate * (new - old)
-            yield old.copy()
-
-    def _log_softmax(self, hidden: np.ndarray) -> np.ndarray:
-        logits = hidden @ self.weights["out"] + self.weights["bias"]
+    def _run(self, lanes: Lanes, low: int, high: int, state: np.ndarray) -> Trace:
+        """Read some steps of the lanes. ``state`` goes on to the next steps."""
+        w, n = self.weights, lanes.active[low]
+        before, going_on = lanes.before[low:high, :n], ~lanes.starts[low:high, :n]
+        gates, news = w["gate_in"][before], w["new_in"][before]
+        olds, hidden = np.empty_like(gates), np.empty_like(gates)
+        last = state[:n]
+        for old, gate, new, out, same in zip(olds, gates, news, hidden, going_on):
+            np.multiply(last, same, out=old)
+            gate += old @ w["gate"]
+            np.negative(gate, out=gate)
+            np.exp(gate, out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            new += (gate * old) @ w["new"]
+            np.tanh(new, out=new)
+            np.subtract(new, old, out=out)
+            out *= gate
+            out += old
+            last = out
+        state[:n] = last
+        return Trace(olds, gates, news, hidden, going_on, np.arange(n) < lanes.active[low:high, None])
+
+    def _shares(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each class, and the natural logarithm of the target's."""
+        logits = hidden @ self.weights["out"]
+        logits += self.weights["bias"]
         logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        chosen = logits[np.arange(len(target)), target]
+        np.exp(logits, out=logits)
+        total = logits.sum(axis=1, keepdims=True)
+        logits /= total
+        return logits, chosen - np.log(total[:, 0])
 
     def scores(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """For each text the natural log-probability of its classes, the end included."""
         lanes, out = Lanes(classes, first), np.zeros(len(first) - 1)
         state = np.zeros((len(lanes.length), HIDDEN), np.float32)
-        for low in range(0, len(lanes.target), 128):
-            high = min(low + 128, len(lanes.target))
-            hidden = np.concatenate(list(self._run(lanes, low, high, state)))
-            real = np.arange(state.shape[0]) < lanes.active[low:high, None]
-            target, owner = lanes.target[low:high][real], lanes.owner[low:high][real]
-            out += np.bincount(owner, self._log_softmax(hidden)[np.arange(len(target)), target], len(out))
+        for low in range(0, len(lanes.target), WINDOW):
+            high = min(low + WINDOW, len(lanes.target))
+            trace = self._run(lanes, low, high, state)
+            n = trace.real.shape[1]
+            target, owner = lanes.target[low:high, :n][trace.real], lanes.owner[low:high, :n][trace.real]
+            docs, place = np.unique(owner, return_inverse=True)
+            out[docs] += np.bincount(place, self._shares(trace.hidden[trace.real], target)[1])
         return out
 
     def train(self, classes: np.ndarray, first: np.ndarray, turn: int = 0, rounds: int = 1, rate: float = 0.01) -> ClassNetwork:
@@ -133,9 +161,7 @@ class ClassNetwork:
         state, low = np.zeros((len(lanes.length), HIDDEN), np.float32), 0
         for step in range(1, steps + 1):
             high = min(low + WINDOW, len(lanes.target))
-            keep: list = []
-            hidden = list(self._run(lanes, low, high, state, keep))
-            for name, slope in self._gradients(lanes, low, hidden, keep).items():
+            for name, slope in self._gradients(lanes, low, self._run(lanes, low, high, state)).items():
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope * slope - square)
@@ -143,28 +169,37 @@ class ClassNetwork:
             low = high if high < len(lanes.target) else 0
         return self
 
-    def _gradients(self, lanes: Lanes, low: int, hidden: list[np.ndarray], keep: list) -> dict[str, np.ndarray]:
-        w, slopes = self.weights, {k: np.zeros_like(v) for k, v in self.weights.items()}
-        total = sum(map(len, hidden))
-        carried = np.zeros((len(lanes.length), HIDDEN), np.float32)
-        for t in range(len(hidden) - 1, -1, -1):
-            n, (old, gate, new) = len(hidden[t]), keep[t]
-            error = np.exp(self._log_softmax(hidden[t]))
-            error[np.arange(n), lanes.target[low + t, :n]] -= 1
-            error /= total
-            slopes["out"] += hidden[t].T @ error
-            slopes["bias"] += error.sum(axis=0)
-            down = error @ w["out"].T + carried[:n]
-            inner = down * gate * (1 - new * new)
-            through = inner @ w["new"].T
-            opened = (down * (new - old) + through * old) * gate * (1 - gate)
-            slopes["new"] += (gate * old).T @ inner
-            slopes["gate"] += old.T @ opened
-            np.add.at(slopes["new_in"], lanes.before[low + t, :n], inner)
-            np.add.at(slopes["gate_in"], lanes.before[low + t, :n], opened)
-            carried[:n] = down * (1 - gate) + through * gate + opened @ w["gate"].T
-            carried[:n][lanes.starts[low + t, :n, 0]] = 0
-        return slopes
+    def _gradients(self, lanes: Lanes, low: int, trace: Trace) -> dict[str, np.ndarray]:
+        """Slopes of the mean loss over a window. Only what depends on the next step is computed step by step."""
+        w, (steps, n, _) = self.weights, trace.hidden.shape
+        flat = lambda x: x.reshape(steps * n, -1)
+        target, before = lanes.target[low:low + steps, :n].ravel(), lanes.before[low:low + steps, :n].ravel()
+        error, _ = self._shares(flat(trace.hidden), target)
+        error[np.arange(len(target)), target] -= 1
+        error *= flat(trace.real) / error.dtype.type(trace.real.sum())
+        old, gate, new = trace.old, trace.gate, trace.new
+        swing = gate * (1 - gate)
+        to_inner, to_opened, back = gate * (1 - new * new), (new - old) * swing, old * swing
+        inner, opened = np.empty_like(gate), np.empty_like(gate)
+        downs, closed, carried = (error @ w["out"].T).reshape(gate.shape), 1 - gate, np.zeros_like(gate[0])
+        for t in range(steps - 1, -1, -1):
+            down = downs[t]
+            down += carried
+            np.multiply(down, to_inner[t], out=inner[t])
+            through = inner[t] @ w["new"].T
+            np.multiply(down, to_opened[t], out=opened[t])
+            opened[t] += through * back[t]
+            carried = opened[t] @ w["gate"].T
+            carried += down * closed[t]
+            carried += through * gate[t]
+            carried *= trace.going_on[t]
+        order = np.argsort(before, kind="stable")
+        read, at = np.unique(before[order], return_index=True)
+        slopes = {name: np.zeros_like(w[name]) for name in ("gate_in", "new_in")}
+        slopes["gate_in"][read] = np.add.reduceat(flat(opened)[order], at)
+        slopes["new_in"][read] = np.add.reduceat(flat(inner)[order], at)
+        return slopes | {"gate": flat(old).T @ flat(opened), "new": flat(gate * old).T @ flat(inner),
+                         "out": flat(trace.hidden).T @ error, "bias": error.sum(axis=0)}
 
 
 def _counted_words(buckets: int):
@@ -245,8 +280,8 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Also held_out, n_tokens, n_known (tokens seen in training documents) and train_tokens (of
     the whole corpus). One row for each input row; a null text counts as empty; null ids are held out.
     """
-    blocks = block_count(docs)
-    buckets = bucket_count(blocks)
+    parts = block_count(docs)
+    blocks, buckets = -(-parts // BLOCKS_TOGETHER), bucket_count(parts)
     blocked = in_blocks(docs, blocks, id_column, text_column)
     answers = stored(blocked.groupBy("block").applyInArrow(_counted_words(buckets), "bucket int, block int, keys binary, counts binary, classes binary")
                      .groupBy("bucket").applyInArrow(_summed_words, ANSWERS), "word-counts")

@@ -42,13 +42,11 @@ def test_gradients_equal_finite_differences():
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
     lanes = Lanes(classes, first, 2)
 
-    def loss(keep=None):
-        hidden = list(net._run(lanes, 0, len(lanes.target), np.zeros((2, 32)), keep))
-        found = [net._log_softmax(h)[np.arange(len(h)), lanes.target[t, :len(h)]] for t, h in enumerate(hidden)]
-        return -np.concatenate(found).mean(), hidden
+    def loss():
+        trace = net._run(lanes, 0, len(lanes.target), np.zeros((2, 32)))
+        return -net._shares(trace.hidden[trace.real], lanes.target[trace.real])[1].mean(), trace
 
-    keep = []
-    slopes = net._gradients(lanes, 0, loss(keep)[1], keep)
+    slopes = net._gradients(lanes, 0, loss()[1])
     assert -loss()[0] * 24 == pytest.approx(net.scores(classes, first).sum())
     for name, weight in net.weights.items():
         for at in [tuple(rng.integers(n) for n in weight.shape) for _ in range(4)] + [np.unravel_index(np.abs(slopes[name]).argmax(), weight.shape)]:
