@@ -63,12 +63,15 @@ def learn_ftrl(rows: list[np.ndarray], labels: list[int], alpha: float = 2.0, be
 
     Features of fewer than ``least_rows`` rows are left out. Without rows every score is near 0.
     """
-    size = 1 << FEATURE_BITS  # the bias is one more feature, free of the penalty
-    z, n = np.zeros(size + 1), np.zeros(size + 1)
-    seen = np.zeros(size, np.int32)
+    seen = np.zeros(1 << FEATURE_BITS, np.int32)
     for row in rows:
         seen[row] += 1
-    rows = [r[seen[r] >= least_rows] for r in rows]
+    used = np.flatnonzero(seen >= least_rows)
+    place = np.zeros(len(seen), np.int32)  # features in use are numbered anew, so that what is learned stays close together in memory
+    place[used] = np.arange(len(used))
+    rows = [place[r[seen[r] >= least_rows]] for r in rows]
+    size = len(used)  # the bias is one more feature, free of the penalty
+    z, n = np.zeros(size + 1), np.zeros(size + 1)
     order = np.random.default_rng(11)
 
     def weights(i: np.ndarray) -> np.ndarray:
@@ -84,7 +87,7 @@ def learn_ftrl(rows: list[np.ndarray], labels: list[int], alpha: float = 2.0, be
             n[i] += gradient * gradient
     index = np.flatnonzero(n[:-1])
     w = weights(index)
-    index, w = index[w != 0], w[w != 0]
+    index, w = used[index[w != 0]], w[w != 0]
     return ToxicityModel(index.astype(np.int32), w.astype(np.float32), float(weights(np.array([size]))[0]) if rows else -20.0)
 
 
