@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from chainstat import jobs
 from chainstat.plans import pipeline
+from chainstat.sources import raw as rawsrc
+from tests.cards import card, hole, raw_df
 
 
 def _tables():
@@ -57,6 +59,20 @@ def test_land_snapshots_write_one_snapshot_per_user_and_run(spark, tmp_dir):
     assert {(r.user_name, r.id) for r in docs.collect()} == want
 
 
+def test_a_snapshot_is_not_split_by_the_tasks_that_write_it(spark, tmp_dir):
+    # made-up documents of two users, spread over eight partitions
+    rows = spark.createDataFrame([(f'{{"objectId": "s{i}"}}', f"user{i % 2}") for i in range(80)], "raw_data string, user_name string")
+    found = rawsrc.land_snapshots(rows.repartition(8), tmp_dir, dt.datetime(2024, 6, 1))
+    assert {(r.user_name, r.documents) for r in found.collect()} == {("user0", 40), ("user1", 40)}
+    assert len(list(Path(tmp_dir).rglob("*.parquet"))) == 2
+
+
+def test_a_card_of_two_accounts_with_one_login_lands_once(spark):
+    raw = raw_df(spark, [card("s1", [hole(1)], [], creator="A") | {"users": [{"objectId": "A"}, {"objectId": "B"}]}])
+    roster = spark.createDataFrame([("ann", "B"), ("ann", "A"), ("ann", "A"), ("bob", "B"), ("cyd", None)], "name string, user_object_id string")
+    assert sorted(r.user_name for r in rawsrc.select_user_scorecards(raw, roster).collect()) == ["ann", "bob"]
+
+
 def test_export_writes_csv_with_header_and_json_lines(spark, tmp_dir):
     tables = _tables()
     report = {(r.dataset, r.format): r.rows for r in jobs.export_member_records(spark, tables, root=tmp_dir).collect()}
