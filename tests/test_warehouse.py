@@ -145,3 +145,11 @@ def test_array_positions_without_shuffle(spark):
     base = facts.round_base(staging.dedupe_cards(raw_df(spark, [doc])))
     plan = facts.fct_round_hole(base)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_scores_are_rounds_without_throws(spark):
+    doc = card("s1", [hole(1), hole(2, par=4)], [entry("e1", [player("A", "Ann")], [2, 5], throws={1: [("circle1", 90.0), ("basket", 5.0)]})])
+    wh = Warehouse(spark, raw_df(spark, [doc]), materialize=False)
+    scores, holes = wh.finished_scores.select("entry_id", F.inline("played")), wh.finished.select("entry_id", F.inline("played"))
+    assert set(holes.columns) - set(scores.columns) == {"throws", "stats"}
+    assert scores.collect() == holes.select(*scores.columns).collect() and scores.count() == 2
