@@ -147,6 +147,12 @@ def test_array_positions_without_shuffle(spark):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
+def test_documents_are_shuffled_once(spark):
+    plan = staging.dedupe_cards(raw_df(spark, [card("s1", [hole(1)], [])]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_scores_are_rounds_without_throws(spark):
     doc = card("s1", [hole(1), hole(2, par=4)], [entry("e1", [player("A", "Ann")], [2, 5], throws={1: [("circle1", 90.0), ("basket", 5.0)]})])
     wh = Warehouse(spark, raw_df(spark, [doc]), materialize=False)
