@@ -9,7 +9,9 @@ from urllib.parse import urlsplit
 import pytest
 
 from chainstat import jobs
+from chainstat.plans import incremental
 from chainstat.plans.incremental import KEYS
+from chainstat.plans.warehouse import Warehouse
 from chainstat.sources.pages import refresh_event_results
 from tests.cards import card, entry, hole, player, raw_df
 
@@ -117,3 +119,9 @@ def test_only_real_changes_count(spark):
         page(3, 3, []), page(4, 2, [("9", "11", "Later page", 1)], "/results")], schema)
     got = {tuple(r)[2:] for r in refresh_event_results(pages, updates).collect()}
     assert got == {("11", "Jér", 1, 50, "same"), ("12", "Bo &amp; Co", 2, 52, "changed"), ("13", "Cy", 3, 53, "removed"), ("14", "Di", None, None, "added")}
+
+
+def test_facts_build_no_dimensions(spark, tmp_dir):
+    wh = Warehouse(spark, raw_df(spark, [card("s1", [hole(1)], [])]), root=tmp_dir)
+    assert list(incremental._tables(wh, "fct_scorecard", "fct_round")) == ["fct_scorecard", "fct_round"]
+    assert sorted(os.listdir(tmp_dir)) == ["cards", "round_base"]
