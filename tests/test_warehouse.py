@@ -159,3 +159,34 @@ def test_scores_are_rounds_without_throws(spark):
     scores, holes = wh.finished_scores.select("entry_id", F.inline("played")), wh.finished.select("entry_id", F.inline("played"))
     assert set(holes.columns) - set(scores.columns) == {"throws", "stats"}
     assert scores.collect() == holes.select(*scores.columns).collect() and scores.count() == 2
+
+
+def test_documents_travel_as_text(spark):
+    plan = staging.dedupe_cards(raw_df(spark, [card("s1", [hole(1)], [])]))._jdf.queryExecution().executedPlan().toString()
+    assert "StructsToJson" in plan[plan.index("Exchange hashpartitioning"):]
+    assert "StructsToJson" not in plan[plan.index("SortAggregate"):plan.index("Exchange hashpartitioning")]
+
+
+def test_text_keeps_every_field(spark):
+    odd = card("s1", [hole(1, lat=-0.0, distance=1e-7, doglegs=[{"x": 1.5}, "a\"b"]), hole(2, hole_id="")], [
+        entry("e1", [player("A", "Zoë \\  \n"), player("B", "", account=False)], [2, 0], throws={1: [("basket", None)]}, rating=1e300)], notes="{}")
+    raw = raw_df(spark, [odd])
+    doc = staging.parse_documents(raw).select(F.to_json(F.col("doc").dropFields(*staging.COPY_FIELDS))).first()[0]
+    assert staging.copy_groups(raw).select(F.to_json("doc")).first()[0] == doc
+    entries = staging.parse_documents(raw).select("doc.entries").first()[0]
+    assert staging.dedupe_cards(raw).first().entries == entries
+
+
+def test_shared_tee_counts_once_on_a_card(spark):
+    # Two holes start at one tee; another tee stands alone at the same spot and is on more cards.
+    shared = [hole(1, tee_id="old", lat=40.0), hole(2, tee_id="old", lat=40.0)]
+    cards = [card("s1", shared, [])] + [card(f"s{i}", [hole(1, tee_id="new", lat=40.0)], []) for i in (2, 3)]
+    wh = Warehouse(spark, raw_df(spark, cards), materialize=False)
+    assert {r.tee_position_id: r.n for r in wh.hole_uses.groupBy("tee_position_id").agg(F.sum("tee_cards").alias("n")).collect()} == {"old": 1, "new": 2}
+    assert {r.canonical_tee_id for r in wh.canonical_tee_ids.collect()} == {"new"}
+
+
+def test_hole_tables_are_read_from_versions_in_use(spark, tmp_dir):
+    wh = Warehouse(spark, raw_df(spark, [card("s1", three_holes(), [])]), root=tmp_dir)
+    for name in ("dim_hole", "dim_tee", "dim_target", "canonical_tee_ids", "canonical_target_ids"):
+        assert "scorecard_id" not in getattr(wh, name)._jdf.queryExecution().optimizedPlan().toString()
