@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainstat import jobs
 from chainstat.plans import pipeline
+from chainstat.plans.warehouse import Warehouse
 from chainstat.sources import raw as rawsrc
 from tests.cards import card, hole, raw_df
 
@@ -292,3 +293,9 @@ def test_snapshots_of_unusual_logins_read_back(spark, tmp_dir):
         latest = rawsrc.read_latest_snapshots(spark, root).collect()
         assert sorted(r.user_name for r in latest) == sorted(logins)
         assert {r.file_name for r in latest} == {f"{u}/data_20240102_000000.parquet" for u in logins}
+
+
+def test_build_writes_holes_of_cards_once(spark, tmp_dir):
+    wh = Warehouse(spark, raw_df(spark, [card("s1", [hole(1), hole(2)], [])]), root=f"{tmp_dir}/work")
+    built = {r.table_name: r.rows for r in pipeline.build_warehouse(wh, f"{tmp_dir}/warehouse").collect()}
+    assert built["course_holes"] == 2 and "course_holes" not in os.listdir(f"{tmp_dir}/work")
