@@ -295,6 +295,25 @@ def test_snapshots_of_unusual_logins_read_back(spark, tmp_dir):
         assert {r.file_name for r in latest} == {f"{u}/data_20240102_000000.parquet" for u in logins}
 
 
+def test_snapshots_load_without_shuffling_texts(spark, tmp_dir):
+    # Rows are made up: one snapshot is whole, one has broken text, one has neither user nor file name.
+    rows = spark.createDataFrame([("{}", "a", "a1"), ("[1]", "a", "a1"), ("{}", "b", "b1"), ("{} x", "b", "b1"), ("{", None, None), ("1", None, None)],
+                                 "raw_data string, user_name string, file_name string").withColumn("loaded_at", F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz"))
+    report = rawsrc.load_snapshots(rows, f"{tmp_dir}/raw", f"{tmp_dir}/rejects")
+    assert {tuple(r) for r in report.collect()} == {("a", "a1", 2, 0), ("b", "b1", 1, 1), (None, None, 1, 1)}
+    texts = lambda name: sorted(r.raw_data for r in spark.read.parquet(f"{tmp_dir}/{name}").collect())
+    assert (texts("raw"), texts("rejects")) == (["1", "[1]", "{}", "{}"], ["{", "{} x"])
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows.select("raw_data", "loaded_at", F.lit("a").alias("user_name"), F.lit("20240101_000000").alias("snapshot")).write.partitionBy("user_name", "snapshot").parquet(f"{tmp_dir}/landed")
+        for latest in (rawsrc.newest_snapshots(rows), rawsrc.read_latest_snapshots(spark, f"{tmp_dir}/landed")):
+            assert "SortMergeJoin" not in latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_build_writes_holes_of_cards_once(spark, tmp_dir):
     wh = Warehouse(spark, raw_df(spark, [card("s1", [hole(1), hole(2)], [])]), root=f"{tmp_dir}/work")
     built = {r.table_name: r.rows for r in pipeline.build_warehouse(wh, f"{tmp_dir}/warehouse").collect()}
